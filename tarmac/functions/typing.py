@@ -48,4 +48,4 @@ def offset_timestamp(col: Column) -> Column:
 
 def drop_date(drop_name: Column) -> Column:
     """The date in a drop name ``MM-DD-YYYY.csv``."""
-    return F.try_to_date(F.substring(drop_name, 1, 10), F.lit(DROP_NAME_FORMAT))
+    return F.try_to_date(F.substring(drop_name, 1, 10), DROP_NAME_FORMAT)

@@ -123,3 +123,18 @@ def split_all(stage: DataFrame) -> dict[str, DataFrame]:
         "flights": split_flights(stage),
         "ticket_flights": split_ticket_flights(stage),
     }
+
+
+def payload_rows(payloads: DataFrame) -> DataFrame:
+    """Parse whole CSV payload texts (one per uploaded file) into 21-field rows.
+
+    ``payloads`` has ``payload`` plus any identifying columns, which are kept.
+    Each record gets its 1-based ``record_index`` in the payload; a quoted
+    field may span lines, empty lines are skipped and malformed records give
+    no row.
+    """
+    from tarmac.sources.records import payload_records
+
+    records = payload_records(payloads)
+    rows, _ = parse_records(records)
+    return rows.drop("drop_date")
