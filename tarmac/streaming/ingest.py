@@ -63,7 +63,8 @@ def parsed_upload_stream(spark: SparkSession, inbox: str, max_files_per_trigger:
     return good.select(*STAGE_COLUMNS).unionByName(bad.select(*STAGE_COLUMNS))
 
 
-def stream_uploads(spark: SparkSession, inbox: str, stage_path: str, checkpoint: str, max_files_per_trigger: int | None = None,
+def stream_uploads(
+    spark: SparkSession, inbox: str, stage_path: str, checkpoint: str, max_files_per_trigger: int | None = None
 ) -> None:
     """Append every new inbox file's records to the Parquet stage, then stop."""
     stream = parsed_upload_stream(spark, inbox, max_files_per_trigger)
