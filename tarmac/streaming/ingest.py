@@ -37,7 +37,9 @@ def upload_folder_value(col) -> F.Column:
     return F.date_format(col, UPLOAD_FORMAT)
 
 
-def parsed_upload_stream(spark: SparkSession, inbox: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def parsed_upload_stream(
+    spark: SparkSession, inbox: str, max_files_per_trigger: int | None = None, archive_dir: str | None = None
+) -> DataFrame:
     """A streaming frame of the inbox's records, one row per CSV record.
 
     Rows carry the upload (drop name and time, from the folder names), the
@@ -47,6 +49,8 @@ def parsed_upload_stream(spark: SparkSession, inbox: str, max_files_per_trigger:
     reader = spark.readStream.format("text").option("wholetext", "true").option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    if archive_dir:
+        reader = reader.option("cleanSource", "archive").option("sourceArchiveDir", archive_dir)
     raw = reader.load(inbox).select(F.col("value").alias("payload"), F.col("_metadata.file_path").alias("_path"))
     files = raw.select(
         F.regexp_extract("_path", PATH_PATTERN, 1).alias("drop_name"),
@@ -64,10 +68,20 @@ def parsed_upload_stream(spark: SparkSession, inbox: str, max_files_per_trigger:
 
 
 def stream_uploads(
-    spark: SparkSession, inbox: str, stage_path: str, checkpoint: str, max_files_per_trigger: int | None = None
+    spark: SparkSession,
+    inbox: str,
+    stage_path: str,
+    checkpoint: str,
+    max_files_per_trigger: int | None = None,
+    archive_dir: str | None = None,
 ) -> None:
-    """Append every new inbox file's records to the Parquet stage, then stop."""
-    stream = parsed_upload_stream(spark, inbox, max_files_per_trigger)
+    """Append every new inbox file's records to the Parquet stage, then stop.
+
+    With ``archive_dir`` the file source moves each inbox file there once the
+    batch that read it is committed (Spark does this one batch behind, so the
+    files of the last batch stay until the next run).
+    """
+    stream = parsed_upload_stream(spark, inbox, max_files_per_trigger, archive_dir)
     writer = stream.writeStream.format("parquet").option("checkpointLocation", checkpoint).option("path", stage_path)
     query = writer.trigger(availableNow=True).start()
     query.awaitTermination()
@@ -116,9 +130,16 @@ def apply_pending(spark: SparkSession, stage_path: str, root: str) -> int | None
     return version
 
 
-def ingest_incremental(spark: SparkSession, inbox: str, checkpoint: str, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def ingest_incremental(
+    spark: SparkSession,
+    inbox: str,
+    checkpoint: str,
+    root: str,
+    max_files_per_trigger: int | None = None,
+    archive_dir: str | None = None,
+) -> DataFrame:
     """Consume every new upload of the inbox through all warehouse layers; the fact table after it."""
     stage_path = f"{root}/stream_stage"
-    stream_uploads(spark, inbox, stage_path, f"{checkpoint}/stage", max_files_per_trigger)
+    stream_uploads(spark, inbox, stage_path, f"{checkpoint}/stage", max_files_per_trigger, archive_dir)
     version = apply_pending(spark, stage_path, root)
     return wh.read_warehouse(spark, f"{root}/v{version}")["fact_flights"]
