@@ -128,9 +128,13 @@ def run_batches(
 
         star = {name: written[name] for name in [*DIMENSION_TABLES, "dim_calendar"]}
         new_rows = appended_fact(load.ticket_flight, load.flight_versions, state.get("flights"), star, state.get("fact_flights"))
-        appended = write_table(new_rows, root, "fact_appended")
-        fact = appended if state.get("fact_flights") is None else state["fact_flights"].select(*FACT_COLUMNS).unionByName(appended)
-        written["fact_flights"] = write_table(fact, root, "fact_flights")
+        if state.get("fact_flights") is None:
+            appended = write_table(new_rows, root, "fact_flights")
+            written["fact_flights"] = appended
+        else:
+            appended = write_table(new_rows, root, "fact_appended")
+            fact = state["fact_flights"].select(*FACT_COLUMNS).unionByName(appended)
+            written["fact_flights"] = write_table(fact, root, "fact_flights")
 
         rejects = write_table(rejected_rows(load), root, "quarantine")
         balance = write_table(batch_balance(load, batches), root, "batch_balance")
