@@ -120,12 +120,13 @@ def replay_is_noop(spark: SparkSession, root: str) -> DataFrame:
 
 def reset_landing_tables(spark: SparkSession, root: str) -> DataFrame:
     """Empty the stage and the five landing tables after a load, keeping their schemas."""
-    from tarmac.plans.stage import split_all, stage_columns
+    from tarmac.plans.stage import split_all
+    from tarmac.schemas import EXTRACT_COLUMNS
 
     records = _records(spark, root)
     base = scratch_dir(spark, "landing")
     stage, _ = wh.stage_drops(records, base)
-    landing = {"stage": stage.select(*stage_columns())}
+    landing = {"stage": stage.select(*EXTRACT_COLUMNS)}
     for name, df in split_all(stage).items():
         landing[{"passengers": "passenger", "airports": "airport", "ticket_flights": "ticket_flight"}.get(name, name)] = df.drop("drop_name")
     rows = []

@@ -46,7 +46,7 @@ def arrival_delay_model(flights: DataFrame, train_until: dt.datetime = TRAIN_UNT
         StringIndexer(inputCols=["departure_airport", "arrival_airport"], outputCols=["_dep_ix", "_arr_ix"], handleInvalid="keep"),
         OneHotEncoder(inputCols=["_dep_ix", "_arr_ix"], outputCols=["_dep_vec", "_arr_vec"], handleInvalid="keep"),
         VectorAssembler(inputCols=["dep_delay", "block_min", "dep_hour", "_dep_vec", "_arr_vec"], outputCol="features"),
-        LinearRegression(featuresCol="features", labelCol="label", loss="huber", regParam=0.01, maxIter=100),
+        LinearRegression(featuresCol="features", labelCol="label", regParam=0.0, maxIter=100),
     ]
     model = Pipeline(stages=stages).fit(train)
     scored = model.transform(score)

@@ -7,9 +7,10 @@ session's checkpoint folder so long runs do not grow their plans.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tarmac.operators.joins import is_small
 from tarmac.session import checkpoint_root
 
 CANCELLED = "Cancelled"
@@ -82,11 +83,18 @@ def airport_components(flights: DataFrame) -> DataFrame:
     return labels.join(sizes, "label").select(F.col("node").alias("airport_code"), F.col("label").alias("component"), "size")
 
 
-def airport_hub_rank(flights: DataFrame, damping: float = 0.85, tol: float = 1e-12, max_iter: int = 500) -> DataFrame:
+def airport_hub_rank(
+    flights: DataFrame, damping: float = 0.85, tol: float = 1e-10, max_iter: int = 1000, rounds_per_check: int = 4
+) -> DataFrame:
     """PageRank of airports over flight counts (cancelled flights excluded).
 
     Nodes are all airport codes in flights; edge weights are flight counts;
-    the rank of nodes without out-edges is spread evenly over all nodes.
+    the rank of nodes without out-edges is spread evenly over all nodes. The
+    rank vector has one row per airport, so the dangling mass (one minus the
+    rank that flows along edges) is a window sum over that small vector. Each
+    round reads the previous ranks once, so the lazy plan grows linearly. Rounds
+    run lazily in groups; each group is checkpointed and tested for
+    convergence with one action.
     """
     nodes = flights.select(F.col("departure_airport").alias("node")).unionByName(
         flights.select(F.col("arrival_airport").alias("node"))
@@ -99,20 +107,28 @@ def airport_hub_rank(flights: DataFrame, damping: float = 0.85, tol: float = 1e-
     )
     out_w = weights.groupBy("src").agg(F.sum("w").alias("out_w"))
     share = _cut(weights.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("out_w")).alias("p")))
-    has_out = out_w.select(F.col("src").alias("node"))
     ranks = _cut(nodes.select("node", F.lit(1.0 / n).alias("rank")))
-    for _ in range(max_iter):
-        dangling = ranks.join(has_out, "node", "left_anti").agg(F.coalesce(F.sum("rank"), F.lit(0.0))).first()[0]
-        flow = share.join(ranks, share["src"] == ranks["node"]).groupBy("dst").agg(F.sum(F.col("rank") * F.col("p")).alias("inflow"))
-        base = (1.0 - damping) / n + damping * dangling / n
-        new = ranks.join(flow, ranks["node"] == flow["dst"], "left").select(
-            "node",
-            (F.lit(base) + F.lit(damping) * F.coalesce(F.col("inflow"), F.lit(0.0))).alias("rank"),
-            F.col("rank").alias("_old"),
-        )
-        new = _cut(new)
-        delta = new.agg(F.sum(F.abs(F.col("rank") - F.col("_old")))).first()[0]
-        ranks = new.drop("_old")
+    zero = nodes.select("node", F.lit(0.0).alias("inflow"))
+    edge_side = F.broadcast(share) if is_small(share) else share
+    everyone = Window.partitionBy()
+    done = 0
+    while done < max_iter:
+        start = ranks
+        for _ in range(rounds_per_check):
+            sent = ranks.join(edge_side, ranks["node"] == edge_side["src"]).select(
+                F.col("dst").alias("node"), (F.col("rank") * F.col("p")).alias("inflow")
+            )
+            joined = sent.unionByName(zero).groupBy("node").agg(F.sum("inflow").alias("inflow"))
+            dangling = F.lit(1.0) - F.sum("inflow").over(everyone)
+            ranks = joined.select(
+                "node",
+                (F.lit((1.0 - damping) / n) + F.lit(damping) * (F.col("inflow") + dangling / F.lit(n))).alias("rank"),
+            )
+        ranks = _cut(ranks)
+        done += rounds_per_check
+        delta = ranks.join(start.select("node", F.col("rank").alias("_old")), "node").agg(
+            F.sum(F.abs(F.col("rank") - F.col("_old")))
+        ).first()[0]
         if delta < tol:
             break
     return ranks.select(F.col("node").alias("airport_code"), "rank")
