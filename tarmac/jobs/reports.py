@@ -154,3 +154,8 @@ def check_foreign_keys(spark: SparkSession, root: str) -> DataFrame:
     ]:
         out = out.unionByName(bad.select(F.lit(relation).alias("relation"), seg_id.alias("child_id"), F.col(col).cast("string").alias("missing_value")))
     return out
+
+
+def route_load_factor_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Booked segments over seats offered per route and month, cancelled flights excluded."""
+    return reports.route_load_factor_by_month(*_src(spark, root, "flights", "ticket_flights", "seats"))

@@ -110,3 +110,8 @@ __all__ = [
     "split_ticket_flights",
 ]
 
+
+
+def late_drop_rollbacks(spark: SparkSession, root: str) -> DataFrame:
+    """Flights whose state by upload arrival differs from their state by drop date."""
+    return audit.late_drop_rollbacks(_records(spark, root))

@@ -165,3 +165,34 @@ def flight_status_history(stage: DataFrame) -> DataFrame:
         valid_to.alias("valid_to"),
         *[F.col(f"_s.{c}").alias(c) for c in STATE_FIELDS],
     )
+
+
+def late_drop_rollbacks(drop_records: DataFrame) -> DataFrame:
+    """Flights whose state by upload arrival differs from their state by drop date.
+
+    Applying uploads in arrival order lets a late or re-sent drop overwrite a
+    newer flight version; this lists every exported flight where that order
+    leaves another state than the drop-date order, with both states.
+    """
+    rows, _ = parse_records(drop_records)
+    fields = ["status", "actual_departure", "actual_arrival", "aircraft_code"]
+    flights = rows.where(F.col("flight_id").isNotNull())
+    by_arrival = flights.groupBy("flight_id").agg(F.max(F.struct("uploaded_at", "drop_name", *fields)).alias("a"))
+    effective = latest_uploads(drop_records).select("record_id")
+    by_date = (
+        flights.join(effective, "record_id", "left_semi")
+        .groupBy("flight_id")
+        .agg(F.max(F.struct("drop_date", "drop_name", *fields)).alias("d"))
+    )
+    both = by_arrival.join(by_date, "flight_id", "inner")
+    differs = F.lit(False)
+    for c in fields:
+        differs = differs | ~F.col(f"a.{c}").eqNullSafe(F.col(f"d.{c}"))
+    return both.where(differs).select(
+        "flight_id",
+        F.col("a.drop_name").alias("arrival_drop"),
+        F.col("a.uploaded_at").alias("arrival_uploaded_at"),
+        F.col("a.status").alias("arrival_status"),
+        F.col("d.drop_name").alias("date_drop"),
+        F.col("d.status").alias("date_status"),
+    )

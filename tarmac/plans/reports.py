@@ -192,3 +192,24 @@ def top_routes(ticket_flights: DataFrame, flights: DataFrame, top: int = 20) ->
     return best.select(
         F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank_no"), "departure_airport", "arrival_airport", "segments"
     )
+
+
+def route_load_factor_by_month(flights: DataFrame, ticket_flights: DataFrame, seats: DataFrame) -> DataFrame:
+    """Seat utilisation per route and month: booked segments over seats offered.
+
+    Flights that were cancelled offer no seats; flights on aircraft without
+    seat rows count their bookings but offer none. ``load_factor`` is NULL
+    when a route offered no seats that month.
+    """
+    booked = ticket_flights.groupBy("flight_id").agg(F.count(F.lit(1)).alias("_booked"))
+    cap = seat_counts(seats).select(F.col("aircraft_code").alias("_ac"), F.col("seats_cnt").alias("_seats"))
+    live = flights.where(F.col("status") != F.lit(CANCELLED))
+    df = live.select("flight_id", "departure_airport", "arrival_airport", "aircraft_code", _month("scheduled_departure").alias("month"))
+    df = df.join(booked, "flight_id", "left")
+    df = lookup(df, cap, F.col("aircraft_code") == F.col("_ac"))
+    out = df.groupBy("departure_airport", "arrival_airport", "month").agg(
+        F.count(F.lit(1)).alias("flights"),
+        F.coalesce(F.sum("_booked"), F.lit(0)).cast("bigint").alias("booked"),
+        F.coalesce(F.sum("_seats"), F.lit(0)).cast("bigint").alias("seats"),
+    )
+    return out.withColumn("load_factor", F.when(F.col("seats") > 0, F.col("booked") / F.col("seats")))
