@@ -213,3 +213,10 @@ def fact_price_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     return price_reconciliation(_star(spark, root))
 
 
+
+
+def star_delay_by_aircraft(spark: SparkSession, root: str) -> DataFrame:
+    """Segment-weighted arrival delay profile per aircraft, from the fact and aircraft dimension."""
+    from tarmac.plans.star_reports import delay_by_aircraft
+
+    return delay_by_aircraft(_star(spark, root))

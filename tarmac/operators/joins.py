@@ -1,16 +1,15 @@
-"""Lookup joins against small reference tables."""
+"""Lookup joins against reference tables, and proofs of small size."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
-# Reference tables up to this many rows are shipped to every task; anything
-# larger goes through a normal shuffle join.
-BROADCAST_ROW_LIMIT = 1_000_000
+# Row bound under which a table counts as small where a job needs a proven
+# bound (for example to number rows in a single window).
+SMALL_ROW_LIMIT = 1_000_000
 
 
-def is_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
+def is_small(df: DataFrame, max_rows: int = SMALL_ROW_LIMIT) -> bool:
     """Prove that a table holds at most ``max_rows`` rows.
 
     Reads at most ``max_rows + 1`` rows, so the check stays cheap even when the
@@ -19,17 +18,14 @@ def is_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
     return df.limit(max_rows + 1).count() <= max_rows
 
 
-def lookup(
-    df: DataFrame,
-    ref: DataFrame,
-    on: Column | str | list[str],
-    how: str = "left",
-    max_rows: int = BROADCAST_ROW_LIMIT,
-) -> DataFrame:
-    """Join ``df`` to a reference table, broadcasting it only when its size is proven small.
+def lookup(df: DataFrame, ref: DataFrame, on: Column | str | list[str], how: str = "left") -> DataFrame:
+    """Join ``df`` to a reference table (catalog, dimension, small aggregate).
 
-    Beyond the limit the join is left to the planner (sort-merge with adaptive
-    skew handling), so a reference table that grows never overloads executors.
+    No broadcast is forced: the planner broadcasts the reference side only
+    when its estimated size is under ``spark.sql.autoBroadcastJoinThreshold``,
+    and adaptive execution re-checks the measured size of shuffled sides at
+    run time (``spark.sql.adaptive.autoBroadcastJoinThreshold``). A reference
+    table that grows past the limit is joined by shuffle, with adaptive skew
+    splitting, so it never overloads an executor.
     """
-    side = F.broadcast(ref) if is_small(ref, max_rows) else ref
-    return df.join(side, on, how)
+    return df.join(ref, on, how)

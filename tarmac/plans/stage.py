@@ -18,8 +18,8 @@ def latest_uploads(records: DataFrame) -> DataFrame:
     """Records of the latest upload of each drop; a later upload replaces earlier ones.
 
     The latest upload time per drop is a tiny grouped result (one row per
-    drop) joined back with a size-checked broadcast, so a large drop is never
-    gathered into one task the way a window over ``drop_name`` would.
+    drop) joined back with a semi-join, so a large drop is never gathered into
+    one task the way a window over ``drop_name`` would.
     """
     latest = records.groupBy("drop_name").agg(F.max("uploaded_at").alias("uploaded_at"))
     return lookup(records, latest, UPLOAD_KEYS, "left_semi")

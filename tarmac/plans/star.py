@@ -62,7 +62,8 @@ def fact_rows(segments: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
     Only segments whose passenger is in the passenger dimension give a row;
     every other lookup leaves NULL when it misses. Delays are the hour field
     of actual minus scheduled time. The passenger dimension grows with the
-    data and is joined by shuffle; the others go through size-checked lookups.
+    data and is joined by shuffle; the others are lookups the planner
+    broadcasts while they are small.
     """
     pas = dims["dim_passengers"].select("passenger_id", F.col("id").alias("pass_id"))
     df = segments.join(pas, "passenger_id", "inner")

@@ -70,3 +70,16 @@ def price_reconciliation(star: dict[str, DataFrame]) -> DataFrame:
         F.coalesce(F.col("segment_amount"), F.lit(0)).cast("decimal(20,2)").alias("segment_amount"),
         (F.col("fact_price") - F.coalesce(F.col("segment_amount"), F.lit(0))).cast("decimal(20,2)").alias("difference"),
     )
+
+
+def delay_by_aircraft(star: dict[str, DataFrame]) -> DataFrame:
+    """Per aircraft of the fact (code and model from the aircraft dimension, NULL when
+    missing): segments, mean arrival delay hours and the share at least one hour late."""
+    craft = star["dim_aircrafts"].select(F.col("aircraft_id").alias("_ac_id"), "aircraft_code", "model")
+    df = lookup(star["fact_flights"], craft, F.col("aircraft_id") == F.col("_ac_id"))
+    late = F.when(F.col("delay_arrival") >= 1, 1.0).otherwise(0.0)
+    return df.groupBy("aircraft_code", "model").agg(
+        F.count(F.lit(1)).alias("segments"),
+        F.avg(F.col("delay_arrival").cast("double")).alias("avg_delay_arrival"),
+        F.avg(late).alias("late_share"),
+    )

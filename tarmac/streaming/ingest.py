@@ -143,3 +143,28 @@ def ingest_incremental(
     stream_uploads(spark, inbox, stage_path, f"{checkpoint}/stage", max_files_per_trigger, archive_dir)
     version = apply_pending(spark, stage_path, root)
     return wh.read_warehouse(spark, f"{root}/v{version}")["fact_flights"]
+
+
+def consumed_files(spark: SparkSession, inbox: str, archive_dir: str) -> DataFrame:
+    """Upload files by location: ``archived`` once moved out of the inbox, else ``inbox``.
+
+    The file source archives a batch's files after the next batch commits, so
+    the files of the last batch stay in the inbox until a later run.
+    """
+
+    def listing(path: str, where: str) -> DataFrame:
+        files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path).select("path", "length")
+        return files.select(
+            F.regexp_extract("path", PATH_PATTERN, 1).alias("drop_name"),
+            F.to_timestamp(F.regexp_extract("path", PATH_PATTERN, 2), UPLOAD_FORMAT).alias("uploaded_at"),
+            F.regexp_extract("path", PATH_PATTERN, 3).alias("file_name"),
+            F.lit(where).alias("location"),
+            "length",
+        )
+
+    out = listing(inbox, "inbox")
+    try:
+        out = out.unionByName(listing(archive_dir, "archived"))
+    except Exception:
+        pass
+    return out.where(~F.col("file_name").startswith("_") & ~F.col("file_name").startswith("."))

@@ -50,3 +50,30 @@ def test_late_drop_rollbacks(spark, data_dir):
         for r in stage.late_drop_rollbacks(spark, folder).collect()
     }
     assert got == want
+
+
+def test_star_delay_by_aircraft(spark, data_dir):
+    from tarmac.jobs import warehouse
+
+    folder = os.path.join(data_dir, "sf0.001")
+    star = warehouse.built_warehouse(spark, folder).tables
+    fact = [r.asDict() for r in star["fact_flights"].collect()]
+    craft = {r.aircraft_id: (r.aircraft_code, r.model) for r in star["dim_aircrafts"].collect()}
+    groups = {}
+    for r in fact:
+        groups.setdefault(craft.get(r["aircraft_id"], (None, None)), []).append(r["delay_arrival"])
+    want = {}
+    for key, delays in groups.items():
+        known = [d for d in delays if d is not None]
+        avg = sum(known) / len(known) if known else None
+        late = sum(1 for d in delays if d is not None and d >= 1) / len(delays)
+        want[key] = (len(delays), avg, late)
+    got = {
+        (r.aircraft_code, r.model): (r.segments, r.avg_delay_arrival, r.late_share)
+        for r in warehouse.star_delay_by_aircraft(spark, folder).collect()
+    }
+    assert set(got) == set(want)
+    for key, (n, avg, late) in want.items():
+        assert got[key][0] == n
+        assert (got[key][1] is None and avg is None) or abs(got[key][1] - avg) < 1e-9
+        assert abs(got[key][2] - late) < 1e-9
