@@ -55,6 +55,13 @@ def read_warehouse(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     return {name: spark.read.schema(WAREHOUSE_SCHEMAS[name]).parquet(table_path(root, name)) for name in WAREHOUSE_TABLES}
 
 
+def create_warehouse(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """Write the eleven warehouse tables empty, with their schemas, as a starting version."""
+    return {
+        name: write_table(spark.createDataFrame([], WAREHOUSE_SCHEMAS[name]), root, name) for name in WAREHOUSE_TABLES
+    }
+
+
 def stage_drops(drop_records: DataFrame, root: str) -> tuple[DataFrame, DataFrame]:
     """Parse drop records once into a written stage and a written quarantine of malformed records."""
     stage, bad = ingest_stage(drop_records)
@@ -104,7 +111,7 @@ def run_batches(
     rejected landing rows and the batch balance are written under ``root``.
     """
     spark = stage.sparkSession
-    state = state or {}
+    state = {k: v for k, v in (state or {}).items() if not v.isEmpty()}
     landing = split_all(stage)
     load = load_normalised(landing, {k: state[k] for k in NORMALISED if k in state})
     kept = [load.passenger, load.airport, load.aircraft, load.flights, load.ticket_flight, load.flight_versions]

@@ -136,3 +136,23 @@ def test_drop_by_drop_equals_all_at_once(spark, data_dir):
         a, b = whole.tables[name], stepped[name]
         assert a.exceptAll(b).count() == 0, name
         assert b.exceptAll(a).count() == 0, name
+
+
+def test_refresh_on_created_empty_warehouse_equals_backfill(spark, data_dir):
+    records = read_source(spark, os.path.join(data_dir, "sf0.001"), "drop_records")
+    base = _scratch(spark)
+    empty = wh.create_warehouse(spark, f"{base}/empty")
+    assert all(df.count() == 0 for df in empty.values())
+    fresh = wh.backfill(records, f"{base}/whole")
+    onto = wh.refresh(records, f"{base}/empty", f"{base}/onto")
+    for name in WAREHOUSE_TABLES:
+        assert fresh.tables[name].exceptAll(onto.tables[name]).count() == 0, name
+        assert onto.tables[name].exceptAll(fresh.tables[name]).count() == 0, name
+
+
+def test_fact_prices_reconcile_with_segments(spark, data_dir):
+    from tarmac.jobs import warehouse as jobs
+
+    out = jobs.fact_price_reconciliation(spark, os.path.join(data_dir, "odd")).collect()
+    assert out
+    assert all(r.difference == 0 and r.fact_rows == r.segment_rows for r in out)
