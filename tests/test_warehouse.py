@@ -156,3 +156,14 @@ def test_fact_prices_reconcile_with_segments(spark, data_dir):
     out = jobs.fact_price_reconciliation(spark, os.path.join(data_dir, "odd")).collect()
     assert out
     assert all(r.difference == 0 and r.fact_rows == r.segment_rows for r in out)
+
+
+def test_stored_sql_extract_equals_dataframe_extract(spark, data_dir):
+    from tarmac.plans.extract import extract_bookings_sql
+    from tarmac.sources.tables import read_sources
+
+    src = read_sources(spark, os.path.join(data_dir, "odd"), "flights", "ticket_flights", "tickets", "aircrafts", "seats", "airports")
+    a = _extract(src)
+    b = extract_bookings_sql(src, _t(3, 1, 0), _t(5, 1, 0))
+    assert a.count() == b.count()
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
