@@ -26,14 +26,18 @@ def _max_id(dim: DataFrame | None, id_col: str) -> int:
     return int(value or 0)
 
 
-def extend_dimension(dim: DataFrame | None, members: DataFrame, key: str, id_col: str, attrs: list[str]) -> DataFrame:
+def extend_dimension(
+    dim: DataFrame | None, members: DataFrame, key: str, id_col: str, attrs: list[str], check_stored: bool = True
+) -> DataFrame:
     """Append members not yet in the dimension; stored ids and attributes never change.
 
     ``members`` carries ``_first_seq``, the batch that first stored the member;
     new members get ids after the stored maximum in ``(_first_seq, key)``
-    order, so a member seen in an earlier batch always has a smaller id.
+    order, so a member seen in an earlier batch always has a smaller id. With
+    ``check_stored=False`` the members are known to be absent from the
+    dimension and the anti-join against it is skipped.
     """
-    fresh = members if dim is None else members.join(dim.select(key), key, "left_anti")
+    fresh = members if dim is None or not check_stored else members.join(dim.select(key), key, "left_anti")
     start = _max_id(dim, id_col)
     numbered = assign_surrogate_ids(fresh.select(key, *attrs, "_first_seq"), ["_first_seq", key], id_col, start)
     cols = [id_col, key, *attrs]
@@ -46,12 +50,24 @@ def tariff_members(ticket_flight: DataFrame) -> DataFrame:
     return ticket_flight.groupBy("fare_conditions").agg(F.min("_first_seq").alias("_first_seq"))
 
 
-def extend_dimensions(normalised: dict[str, DataFrame], dims: dict[str, DataFrame] | None) -> dict[str, DataFrame]:
-    """The four dimensions after the load, extended from the normalised tables."""
+def extend_dimensions(
+    normalised: dict[str, DataFrame], dims: dict[str, DataFrame] | None, trust_state: bool = True
+) -> dict[str, DataFrame]:
+    """The four dimensions after the load, extended from the normalised tables.
+
+    In a state this library wrote, every stored normalised key is already a
+    dimension member, so with ``trust_state`` only keys first stored by the
+    batches (``_first_seq >= 0``) are considered and the full normalised and
+    dimension tables are not shuffled against each other. Fare classes of new
+    segments may already be tariffs, so that small dimension is always checked.
+    """
     dims = dims or {}
     out = {}
     for name, (table, key, id_col, attrs) in DIMENSIONS.items():
-        out[name] = extend_dimension(dims.get(name), normalised[table], key, id_col, attrs)
+        members = normalised[table]
+        if trust_state:
+            members = members.where(F.col("_first_seq") >= 0)
+        out[name] = extend_dimension(dims.get(name), members, key, id_col, attrs, check_stored=not trust_state)
     out["dim_tariff"] = extend_dimension(dims.get("dim_tariff"), tariff_members(normalised["ticket_flight"]), "fare_conditions", "id", [])
     return out
 
@@ -131,16 +147,23 @@ def appended_fact(
     stored_flights: DataFrame | None,
     dims: dict[str, DataFrame],
     fact: DataFrame | None,
+    trust_state: bool = True,
 ) -> DataFrame:
     """Fact rows appended by the batches: segments without a stored fact row,
     each built from its flight as it stood when the segment was stored.
 
     ``ticket_flight`` carries ``_first_seq``; ``versions`` are the valid
     flight versions of the batches and ``stored_flights`` the flights stored
-    before them. Stored fact rows are never restated.
+    before them. Stored fact rows are never restated. In a state this library
+    wrote, exactly the stored segments have fact rows, so with
+    ``trust_state`` only segments first stored by the batches are built and
+    the stored fact is not read; otherwise every segment is anti-joined
+    against the stored fact's grain.
     """
     segs = ticket_flight.select("ticket_no", "flight_id", "passenger_id", "fare_conditions", "amount", "_first_seq")
-    if fact is not None:
+    if trust_state:
+        segs = segs.where(F.col("_first_seq") >= 0)
+    elif fact is not None:
         segs = segs.join(fact.select("ticket_no", "flight_id"), ["ticket_no", "flight_id"], "left_anti")
     segs = segs.withColumn("_at", F.greatest(F.col("_first_seq"), F.lit(0)).cast("bigint"))
     allv = versions

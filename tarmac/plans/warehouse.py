@@ -103,12 +103,17 @@ def run_batches(
     batches: DataFrame,
     root: str,
     state: dict[str, DataFrame] | None = None,
+    trust_state: bool = True,
 ) -> WarehouseRun:
     """Apply every batch of ``stage`` (which carries ``_seq``) on top of ``state``.
 
     Parents load before children and dimensions are written before the fact
     reads them. All eleven tables, the appended fact rows, the quarantine of
     rejected landing rows and the batch balance are written under ``root``.
+    ``trust_state`` says the state was written by these jobs (every stored
+    key has its dimension member and fact row), which lets the dimension and
+    fact steps touch only keys the batches store; pass ``False`` for a state
+    of other origin.
     """
     spark = stage.sparkSession
     state = {k: v for k, v in (state or {}).items() if not v.isEmpty()}
@@ -125,7 +130,7 @@ def run_batches(
             cols = [f.name for f in WAREHOUSE_SCHEMAS[name].fields]
             written[name] = write_table(with_seq[name].select(*cols), root, name)
 
-        dims = extend_dimensions(with_seq, {k: state[k] for k in DIMENSION_TABLES if k in state})
+        dims = extend_dimensions(with_seq, {k: state[k] for k in DIMENSION_TABLES if k in state}, trust_state)
         for name in DIMENSION_TABLES:
             written[name] = write_table(dims[name], root, name)
         calendar = state.get("dim_calendar")
@@ -134,7 +139,9 @@ def run_batches(
         written["dim_calendar"] = write_table(calendar, root, "dim_calendar")
 
         star = {name: written[name] for name in [*DIMENSION_TABLES, "dim_calendar"]}
-        new_rows = appended_fact(load.ticket_flight, load.flight_versions, state.get("flights"), star, state.get("fact_flights"))
+        new_rows = appended_fact(
+            load.ticket_flight, load.flight_versions, state.get("flights"), star, state.get("fact_flights"), trust_state
+        )
         if state.get("fact_flights") is None:
             appended = write_table(new_rows, root, "fact_flights")
             written["fact_flights"] = appended

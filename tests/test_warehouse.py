@@ -167,3 +167,18 @@ def test_stored_sql_extract_equals_dataframe_extract(spark, data_dir):
     b = extract_bookings_sql(src, _t(3, 1, 0), _t(5, 1, 0))
     assert a.count() == b.count()
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_trusted_and_checked_state_agree(spark, data_dir):
+    records = read_source(spark, os.path.join(data_dir, "odd"), "drop_records")
+    earlier = records.where(~F.col("drop_name").isin("01-15-2024.csv", "01-16-2024.csv"))
+    later = records.where(F.col("drop_name").isin("01-15-2024.csv", "01-16-2024.csv"))
+    base = _scratch(spark)
+    state = wh.backfill(earlier, f"{base}/state")
+    stage, _ = wh.stage_drops(later, f"{base}/in")
+    staged, batches = wh.sequence_batches(stage, ["drop_name"], ["drop_date"])
+    trusted = wh.run_batches(staged, batches, f"{base}/t", wh.read_warehouse(spark, state.root), trust_state=True)
+    checked = wh.run_batches(staged, batches, f"{base}/c", wh.read_warehouse(spark, state.root), trust_state=False)
+    for name in WAREHOUSE_TABLES:
+        assert trusted.tables[name].exceptAll(checked.tables[name]).count() == 0, name
+        assert checked.tables[name].exceptAll(trusted.tables[name]).count() == 0, name
