@@ -12,9 +12,11 @@ and the final read combines them.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -25,6 +27,10 @@ from tarmac.schemas import DROP_RECORDS
 
 SALTS = 8
 
+# The state functions below run in Python workers. They are shipped by value,
+# so workers need neither this package installed nor the driver's path.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def record_stream(spark: SparkSession, inbox: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Drop records arriving as files under ``inbox`` (any folder depth), fixed schema."""
