@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-
 from tarmac.plans import audit
 from tarmac.plans import stage as st
 from tarmac.plans.warehouse import write_table

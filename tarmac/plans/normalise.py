@@ -25,7 +25,6 @@ from pyspark.sql import functions as F
 
 from tarmac.functions.text import cut_fixed_char, fits_length, stored_text
 from tarmac.functions.typing import clock_timestamp, parse_amount, parse_int32, parse_int64
-from tarmac.operators.quality import reason_if
 from tarmac.schemas import LANDING_COLUMNS, LIMITS
 
 STATE_SEQ = -1
