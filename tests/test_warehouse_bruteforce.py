@@ -78,17 +78,23 @@ def hour_field(a, s):
     return int(math.fmod(total, 24))
 
 
-def replay(records, calendar_ids):
+def replay(records, calendar_ids, by_upload=False):
+    """Apply drops in drop-date order (latest upload of each), or with ``by_upload``
+    every upload in arrival order, each using only its own records."""
     latest = {}
     for r in records:
         latest[r["drop_name"]] = max(latest.get(r["drop_name"], r["uploaded_at"]), r["uploaded_at"])
     by_drop = {}
     for r in records:
-        if r["uploaded_at"] == latest[r["drop_name"]]:
+        if by_upload or r["uploaded_at"] == latest[r["drop_name"]]:
             row = parse(r["record"])
             if row is not None:
-                by_drop.setdefault(r["drop_name"], []).append(row)
-    order = sorted(by_drop, key=lambda n: dt.datetime.strptime(n[:10], "%m-%d-%Y"))
+                key = (r["uploaded_at"], r["drop_name"]) if by_upload else r["drop_name"]
+                by_drop.setdefault(key, []).append(row)
+    if by_upload:
+        order = sorted(by_drop)
+    else:
+        order = sorted(by_drop, key=lambda n: dt.datetime.strptime(n[:10], "%m-%d-%Y"))
     pas, port, craft, flights, segs = {}, {}, {}, {}, {}
     dims = {"p": {}, "a": {}, "c": {}, "t": {}}
     fact = {}
@@ -199,3 +205,29 @@ def test_warehouse_matches_replay(spark, data_dir, folder_name):
     assert {r.aircraft_code: r.aircraft_id for r in t["dim_aircrafts"].collect()} == dims["c"]
     assert {r.fare_conditions: r.id for r in t["dim_tariff"].collect()} == dims["t"]
     assert {(r.ticket_no, r.flight_id): tuple(r) for r in t["fact_flights"].collect()} == fact
+
+
+def test_incremental_ingest_matches_upload_order_replay(spark, data_dir):
+    from pyspark.sql import functions as F
+
+    from tarmac.streaming.ingest import committed_versions, ingest_incremental, upload_folder_value
+
+    recs = read_source(spark, os.path.join(data_dir, "odd"), "drop_records")
+    base = f"{checkpoint_root(spark)}/inbox-test-{os.getpid()}-{id(recs)}"
+    lines = F.array_sort(F.collect_list(F.struct("line_no", "record")))
+    files = recs.groupBy("drop_name", "uploaded_at", "file_name").agg(
+        F.array_join(F.transform(lines, lambda x: x["record"]), "\n").alias("value")
+    )
+    files = files.withColumn("upload", upload_folder_value(F.col("uploaded_at")))
+    files.repartition("drop_name", "upload").select("drop_name", "upload", "value").write.partitionBy(
+        "drop_name", "upload"
+    ).text(f"{base}/inbox")
+    fact = ingest_incremental(spark, f"{base}/inbox", f"{base}/checkpoint", f"{base}/warehouse")
+    t = wh.read_warehouse(spark, f"{base}/warehouse/v{committed_versions(spark, f'{base}/warehouse')[-1]}")
+    calendar = {r["date"]: r["id"] for r in t["dim_calendar"].collect()}
+    pas, port, craft, flights, segs, dims, want = replay([r.asDict() for r in recs.collect()], calendar, by_upload=True)
+    got_f = {r.flight_id: (r.flight_no, r.scheduled_departure, r.actual_departure, r.departure_airport, r.scheduled_arrival,
+                           r.actual_arrival, r.arrival_airport, r.status, r.aircraft_code) for r in t["flights"].collect()}
+    assert got_f == flights
+    assert {r.passenger_id: r.id for r in t["dim_passengers"].collect()} == dims["p"]
+    assert {(r.ticket_no, r.flight_id): tuple(r) for r in fact.collect()} == want
