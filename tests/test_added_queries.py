@@ -1,4 +1,4 @@
-"""Queries beyond the original pipeline, checked by brute force."""
+"""Additional warehouse queries, checked by brute force."""
 
 from __future__ import annotations
 

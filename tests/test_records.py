@@ -22,6 +22,7 @@ def _record(fields):
 
 
 def test_parse_round_trip_of_odd_values(spark):
+    # Made-up field values for the test.
     values = ["a,b", 'say "hi"', "two\nlines", "  padded  ", None, "Москва", "back\\slash"]
     fields = (values * 3)[:FIELDS]
     rec = _record(fields)

@@ -29,6 +29,7 @@ def _t(month, day, hour, minute=0):
 @pytest.fixture(scope="module")
 def golden(spark):
     """Eight flights around the export window with the edge cases of each layer."""
+    # Made-up airports, passengers and flights for the test.
     airports = [("AAA", "Alpha", "Northtown"), ("BBB", "Beta, Intl", "Москва"), ("CCC", "Gamma", "Southtown"), ("DDD", "Unused", "Nowhere")]
     aircrafts = [("J01", "Jet One"), ("J02", "Jet Two")]
     seats = [("J01", "1A", "Economy"), ("J01", "1B", "Economy"), ("J01", "2A", "Business")]
