@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tarmac.plans import approx, model, network, reports
-from tarmac.session import use_utc
+from tarmac.session import prepare_session
 from tarmac.sources.tables import read_sources
 
 
 def _src(spark: SparkSession, root: str, *names: str) -> list[DataFrame]:
-    use_utc(spark)
+    prepare_session(spark)
     tables = read_sources(spark, root, *names)
     return [tables[n] for n in names]
 

@@ -7,12 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from tarmac.plans import audit
 from tarmac.plans import stage as st
 from tarmac.plans.warehouse import write_table
-from tarmac.session import scratch_dir, use_utc
+from tarmac.session import scratch_dir, prepare_session
 from tarmac.sources.tables import read_source
 
 
 def _records(spark: SparkSession, root: str) -> DataFrame:
-    use_utc(spark)
+    prepare_session(spark)
     return read_source(spark, root, "drop_records")
 
 

@@ -14,7 +14,7 @@ from tarmac.plans.normalise import merge_insert_only, type_airports
 from tarmac.plans.stage import split_airports
 from tarmac.plans.star import current_fact
 from tarmac.schemas import WAREHOUSE_TABLES
-from tarmac.session import scratch_dir, use_utc
+from tarmac.session import scratch_dir, prepare_session
 from tarmac.sources.tables import read_source
 
 # Built warehouses of this process, by source folder, so that several jobs
@@ -23,13 +23,13 @@ _BUILT: dict[str, wh.WarehouseRun] = {}
 
 
 def _records(spark: SparkSession, root: str) -> DataFrame:
-    use_utc(spark)
+    prepare_session(spark)
     return read_source(spark, root, "drop_records")
 
 
 def built_warehouse(spark: SparkSession, root: str) -> wh.WarehouseRun:
     """The warehouse of every drop in date order, built once per source folder."""
-    use_utc(spark)
+    prepare_session(spark)
     key = f"{spark.sparkContext.applicationId}:{root}"
     run = _BUILT.get(key)
     if run is None:
