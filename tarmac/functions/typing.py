@@ -41,9 +41,16 @@ def clock_timestamp(col: Column) -> Column:
     return F.try_to_timestamp(F.substring(col, 1, 19), F.lit(CLOCK_FORMAT))
 
 
+OFFSET_TIMESTAMP_PATTERN = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]+)?[+-][0-9]{2}(?::?[0-9]{2})?\z"
+
+
 def offset_timestamp(col: Column) -> Column:
-    """The whole text read with its offset (``+03`` or ``+05:30``) as an instant."""
-    return col.try_cast("timestamp")
+    """The whole text read with its offset (``+03`` or ``+05:30``) as an instant.
+
+    A text without an offset does not say which instant it is and gives NULL,
+    as does any other text that does not parse.
+    """
+    return F.when(col.rlike(OFFSET_TIMESTAMP_PATTERN), col.try_cast("timestamp"))
 
 
 def drop_date(drop_name: Column) -> Column:

@@ -57,6 +57,9 @@ def test_timestamp_readings(spark):
     assert _one(spark, offset_timestamp, "2016-03-02 10:00:00+03") == dt.datetime(2016, 3, 2, 7, 0)
     assert _one(spark, offset_timestamp, "2016-03-02 10:00:00+05:30") == dt.datetime(2016, 3, 2, 4, 30)
     assert _one(spark, clock_timestamp, "2016-3-02 10:00:00") is None
+    assert _one(spark, offset_timestamp, "2016-03-02 10:00:00") is None
+    assert _one(spark, offset_timestamp, "2016-03-02 10:00:00-0100") == dt.datetime(2016, 3, 2, 11, 0)
+    assert _one(spark, offset_timestamp, "garbage") is None
     assert _one(spark, drop_date, "01-16-2024.csv") == dt.date(2024, 1, 16)
 
 
