@@ -9,7 +9,6 @@ it intact and a rerun of the same run overwrites its own output.
 
 from __future__ import annotations
 
-import datetime as dt
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -17,7 +16,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tarmac.operators.joins import lookup
-from tarmac.operators.keys import calendar_dimension
 from tarmac.plans.normalise import batch_balance, load_normalised, rejected_rows
 from tarmac.plans.stage import ingest_stage, split_all
 from tarmac.plans.star import appended_fact, extend_dimensions
@@ -86,16 +84,20 @@ def sequence_batches(stage: DataFrame, batch_cols: list[str], order_cols: list[s
     return staged, batches
 
 
-def calendar_for(spark: SparkSession, flights: DataFrame) -> DataFrame:
-    """Calendar days covering whole years of every scheduled or actual flight time."""
-    years = flights.select(
-        F.least(*[F.year(c) for c in ["scheduled_departure", "actual_departure", "scheduled_arrival", "actual_arrival"]]).alias("lo"),
-        F.greatest(*[F.year(c) for c in ["scheduled_departure", "actual_departure", "scheduled_arrival", "actual_arrival"]]).alias("hi"),
-    ).agg(F.min("lo"), F.max("hi")).first()
-    lo, hi = years
-    if lo is None:
-        return calendar_dimension(spark, dt.date(2016, 1, 1), dt.date(2016, 12, 31)).limit(0)
-    return calendar_dimension(spark, dt.date(lo, 1, 1), dt.date(hi, 12, 31))
+def calendar_for(flights: DataFrame) -> DataFrame:
+    """Calendar days covering whole years of every scheduled or actual flight time.
+
+    The year range is a one-row aggregate expanded into days inside Spark;
+    with no flights the calendar is empty.
+    """
+    cols = ["scheduled_departure", "actual_departure", "scheduled_arrival", "actual_arrival"]
+    years = flights.agg(
+        F.min(F.least(*[F.year(c) for c in cols])).alias("lo"), F.max(F.greatest(*[F.year(c) for c in cols])).alias("hi")
+    ).where(F.col("lo").isNotNull())
+    days = years.select(
+        F.explode(F.sequence(F.make_date("lo", F.lit(1), F.lit(1)), F.make_date("hi", F.lit(12), F.lit(31)), F.expr("interval 1 day"))).alias("date")
+    )
+    return days.select(F.date_format("date", "yyyyMMdd").cast("int").alias("id"), "date")
 
 
 def run_batches(
@@ -135,7 +137,7 @@ def run_batches(
             written[name] = write_table(dims[name], root, name)
         calendar = state.get("dim_calendar")
         if calendar is None:
-            calendar = calendar_for(spark, written["flights"])
+            calendar = calendar_for(written["flights"])
         written["dim_calendar"] = write_table(calendar, root, "dim_calendar")
 
         star = {name: written[name] for name in [*DIMENSION_TABLES, "dim_calendar"]}
