@@ -41,7 +41,12 @@ def table_path(root: str, name: str) -> str:
 
 
 def write_table(df: DataFrame, root: str, name: str) -> DataFrame:
-    """Write one table (replacing an earlier write of the same run) and read it back."""
+    """Write one table and read it back.
+
+    The folder belongs to the run that names it: a redone run (after a
+    failure) replaces its own partial output there, which is what makes runs
+    restartable. Callers give each run a folder of its own.
+    """
     spark = df.sparkSession
     path = table_path(root, name)
     df.write.mode("overwrite").parquet(path)
