@@ -11,7 +11,6 @@ from tarmac.functions.typing import (
     clock_timestamp,
     drop_date,
     offset_timestamp,
-    parse_amount,
     parse_int32,
     parse_int64,
 )
@@ -56,12 +55,13 @@ def column_type_violations(stage: DataFrame) -> DataFrame:
     checks.append(_problem("flight_id", F.when(parse_int64(F.col("flight_id")).isNull(), F.lit("not_integer"))))
     checks.append(_problem("seats_cnt", F.when(parse_int32(F.col("seats_cnt")).isNull(), F.lit("not_integer"))))
     amount = F.col("amount")
+    # The limit applies to the value as written; a text too large even for the
+    # widest decimal overflows as well.
+    too_large = F.coalesce(F.abs(amount.try_cast("decimal(38,10)")) >= F.lit(100_000_000), F.lit(True))
     checks.append(
         _problem(
             "amount",
-            F.when(~amount.rlike(DECIMAL_PATTERN), F.lit("not_decimal")).when(
-                parse_amount(amount).isNull(), F.lit("decimal_overflow")
-            ),
+            F.when(~amount.rlike(DECIMAL_PATTERN), F.lit("not_decimal")).when(too_large, F.lit("decimal_overflow")),
         )
     )
     checks += [_problem(c, F.when(clock_timestamp(F.col(c)).isNull(), F.lit("bad_timestamp"))) for c in STAGE_TIMESTAMPS]

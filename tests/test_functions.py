@@ -80,3 +80,15 @@ def test_varchar_and_char_storage(spark):
     assert _one(spark, lambda c: stored_text(c, 3), "AB   ") == "AB "
     assert _one(spark, lambda c: cut_fixed_char(c, 6), "FL0003X") == "FL0003"
     assert _one(spark, lambda c: cut_fixed_char(c, 6), "AB  ") == "AB"
+
+
+def test_amount_check_uses_the_written_value(spark):
+    from tarmac.plans.audit import column_type_violations
+    from tarmac.schemas import EXTRACT_COLUMNS
+
+    # Made-up amounts for the test.
+    amounts = ["99999999.995", "100000000", "-100000000.00", "12.5", "1e9", "abc", None]
+    rows = [tuple([i] + [a if c == "amount" else None for c in EXTRACT_COLUMNS]) for i, a in enumerate(amounts)]
+    schema = "record_id long, " + ", ".join(f"{c} string" for c in EXTRACT_COLUMNS)
+    got = {r.record_id: r.reason for r in column_type_violations(spark.createDataFrame(rows, schema)).collect()}
+    assert got == {1: "decimal_overflow", 2: "decimal_overflow", 4: "decimal_overflow", 5: "not_decimal"}
