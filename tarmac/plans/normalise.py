@@ -42,7 +42,7 @@ def _fits(cols_limits: list[tuple[str, int]]) -> Column:
     return cond
 
 
-def _text_checks(cols_limits: list[tuple[str, int]]) -> list[Column]:
+def _stored_texts(cols_limits: list[tuple[str, int]]) -> list[Column]:
     return [stored_text(F.col(c), n).alias(c) for c, n in cols_limits]
 
 
@@ -56,7 +56,7 @@ def type_passengers(landing: DataFrame) -> DataFrame:
         "drop_name",
         _row_text(LANDING_COLUMNS["passengers"]),
         F.when(~_fits(limits), F.lit("type")).alias("_reason"),
-        *_text_checks(limits),
+        *_stored_texts(limits),
     )
 
 
@@ -71,7 +71,7 @@ def type_airports(landing: DataFrame) -> DataFrame:
         "drop_name",
         _row_text(LANDING_COLUMNS["airports"]),
         F.when(~_fits(limits), F.lit("type")).alias("_reason"),
-        *_text_checks(limits),
+        *_stored_texts(limits),
     )
 
 
@@ -84,7 +84,7 @@ def type_aircraft(landing: DataFrame) -> DataFrame:
         "drop_name",
         _row_text(LANDING_COLUMNS["aircraft"]),
         F.when(bad, F.lit("type")).alias("_reason"),
-        *_text_checks(limits),
+        *_stored_texts(limits),
         seats.alias("seats_cnt"),
     )
 
