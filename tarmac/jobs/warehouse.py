@@ -114,8 +114,7 @@ def replay_is_noop(spark: SparkSession, root: str) -> DataFrame:
     full = built_warehouse(spark, root)
     _, latest = wh.split_latest_drop(records)
     again = wh.refresh(latest, full.root, scratch_dir(spark, "replay"))
-    rows = wh.table_changes(full.tables, again.tables)
-    return spark.createDataFrame(rows, "table_name string, rows_before bigint, rows_after bigint, changed boolean")
+    return wh.table_changes(full.tables, again.tables)
 
 
 def reset_landing_tables(spark: SparkSession, root: str) -> DataFrame:

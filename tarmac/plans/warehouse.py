@@ -188,11 +188,28 @@ def split_latest_drop(drop_records: DataFrame) -> tuple[DataFrame, DataFrame]:
     return drop_records.join(latest, "drop_name", "left_anti"), drop_records.join(latest, "drop_name", "left_semi")
 
 
-def table_changes(before: dict[str, DataFrame], after: dict[str, DataFrame]) -> list[tuple[str, int, int, bool]]:
-    """Per table: rows before, rows after and whether any row was added, removed or altered."""
-    out = []
+def table_changes(before: dict[str, DataFrame], after: dict[str, DataFrame]) -> DataFrame:
+    """Per table: rows before, rows after and whether any row was added, removed or altered.
+
+    Each table pair is compared as a bag in one aggregation: rows of both
+    versions are grouped by all their columns, counting copies on each side;
+    the table changed when any group's counts differ.
+    """
+    parts = []
     for name in WAREHOUSE_TABLES:
-        b, a = before[name], after[name]
-        changed = a.exceptAll(b).limit(1).count() > 0 or b.exceptAll(a).limit(1).count() > 0
-        out.append((name, b.count(), a.count(), changed))
+        cols = before[name].columns
+        tagged = before[name].select(*cols, F.lit(1).alias("_b"), F.lit(0).alias("_a")).unionByName(
+            after[name].select(*cols, F.lit(0).alias("_b"), F.lit(1).alias("_a"))
+        )
+        per_row = tagged.groupBy(*cols).agg(F.sum("_b").alias("_b"), F.sum("_a").alias("_a"))
+        parts.append(
+            per_row.agg(
+                F.coalesce(F.sum("_b"), F.lit(0)).cast("bigint").alias("rows_before"),
+                F.coalesce(F.sum("_a"), F.lit(0)).cast("bigint").alias("rows_after"),
+                F.coalesce(F.max(F.col("_b") != F.col("_a")), F.lit(False)).alias("changed"),
+            ).select(F.lit(name).alias("table_name"), "rows_before", "rows_after", "changed")
+        )
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
     return out
