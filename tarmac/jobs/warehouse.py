@@ -128,11 +128,14 @@ def reset_landing_tables(spark: SparkSession, root: str) -> DataFrame:
     landing = {"stage": stage.select(*EXTRACT_COLUMNS)}
     for name, df in split_all(stage).items():
         landing[{"passengers": "passenger", "airports": "airport", "ticket_flights": "ticket_flight"}.get(name, name)] = df.drop("drop_name")
-    rows = []
+    out = None
     for name in ["stage", "flights", "passenger", "aircraft", "airport", "ticket_flight"]:
         emptied = wh.write_table(landing[name].limit(0), base, f"landing_{name}")
-        rows.append((name, emptied.count(), len(emptied.columns)))
-    return spark.createDataFrame(rows, "table_name string, row_count bigint, column_count int")
+        row = emptied.agg(F.count(F.lit(1)).alias("row_count")).select(
+            F.lit(name).alias("table_name"), "row_count", F.lit(len(emptied.columns)).cast("int").alias("column_count")
+        )
+        out = row if out is None else out.unionByName(row)
+    return out
 
 
 def flights_after_date(spark: SparkSession, root: str, after: dt.datetime = dt.datetime(2015, 12, 30, tzinfo=dt.timezone.utc)) -> DataFrame:
