@@ -11,7 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.llm import html_text, pieces, token_counts, top_k
+from tarmac.llm import contamination, html_text, line_quality, near_duplicates, pieces, repeats, token_counts, top_k, toxicity
+from tarmac.llm.labels import fold, labelled_texts
 
 PIECE_MODEL = "piece_bpe_32k.model"
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -46,3 +47,38 @@ def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Tokens of every document, and whether they exceed a model's context."""
     counts = token_counts.count_tokens(_table(spark, folder, "documents"), _tokenizer(WORD_TOKENIZER))
     return counts.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Every benchmark item found in a document."""
+    return contamination.find_leaks(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What removing repeated 400-byte strings takes from every document."""
+    return repeats.digests(repeats.remove_repeats(_table(spark, folder, "documents"), least=400))
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share at least 85 % of their five-word shingles."""
+    return near_duplicates.near_duplicates(_table(spark, folder, "documents"), percent=85, words=5)
+
+
+def _held_out(scores: DataFrame, folds: int, held: int, cut: float) -> DataFrame:
+    return scores.select(
+        "doc_id", (fold("doc_id", folds) == held).alias("held_out"), "score", (F.col("score") >= cut).cast("int").alias("predicted")
+    )
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of every document, learnt from the labels of two folds in three."""
+    docs, labels = _table(spark, folder, "documents"), _table(spark, folder, "labels")
+    model = line_quality.fit(labelled_texts(docs, labels.where(fold("doc_id", 3) != 1), "quality"))
+    return _held_out(line_quality.score_quality(docs, model), 3, 1, 0.5)
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document, learnt from the labels of three folds in four."""
+    docs, labels = _table(spark, folder, "documents"), _table(spark, folder, "labels")
+    model = toxicity.fit(labelled_texts(docs, labels.where(fold("doc_id", 4) != 2), "toxic"))
+    return _held_out(toxicity.score_toxicity(docs, model), 4, 2, toxicity.CUT)
