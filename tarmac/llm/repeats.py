@@ -10,13 +10,13 @@ left: the maximal repeats, each with all its occurrences.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarmac.llm.shingles import mix
@@ -252,7 +252,7 @@ def _repeated_windows(least: int):
 
 
 def remove_repeats(docs: DataFrame, least: int = 400) -> DataFrame:
-    """``doc_id``, ``n_bytes``, removed ``spans`` and ``kept`` bytes of every row.
+    """``n_bytes``, removed ``spans`` and ``kept`` bytes of every text, beside its ``row``'s other columns.
 
     Removed is each byte covered by a string of ``least`` bytes (more than 64) that
     also starts anywhere else, in the same text or another row. Spans are maximal, as
@@ -273,7 +273,7 @@ def remove_repeats(docs: DataFrame, least: int = 400) -> DataFrame:
                 buckets, hashes, starts, lengths, itself = segments_of(text, least)
                 rows.append(
                     {
-                        "text_id": xxhash.xxh128_digest(text),
+                        "text_id": hashlib.md5(text, usedforsecurity=False).digest(),
                         "segments": pa.StructArray.from_arrays(
                             [pa.array(x) for x in (buckets.view(np.int64), hashes.view(np.int64), starts, lengths, itself)],
                             ["bucket", "content", "start", "windows", "itself"],
@@ -284,13 +284,9 @@ def remove_repeats(docs: DataFrame, least: int = 400) -> DataFrame:
             lists = pa.ListArray.from_arrays(offsets, pa.concat_arrays([row["segments"] for row in rows]))
             yield pa.RecordBatch.from_arrays([pa.array([row["text_id"] for row in rows], pa.binary()), lists], ["text_id", "segments"])
 
-    def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids = pa.array([xxhash.xxh128_digest(text) for text in batch.column(1).to_pylist()], pa.binary())
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), ids], ["doc_id", "data", "text_id"])
-
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).cast("binary").alias("data"))
+    row = F.struct(*(F.col(f"`{name}`") for name in docs.columns if name != "text"))
+    texts = docs.select(row.alias("row"), F.coalesce("text", F.lit("")).cast("binary").alias("data"))
+    named = texts.withColumn("text_id", F.unhex(F.md5("data")))
     long = texts.where(F.length("data") >= least)
     shape = "text_id binary, segments array<struct<bucket:long,content:long,start:long,windows:long,itself:boolean>>"
     long.select("data").mapInArrow(cut, shape).write.parquet(f"{folder}/segments")
@@ -308,9 +304,8 @@ def remove_repeats(docs: DataFrame, least: int = 400) -> DataFrame:
 
     # One copy of each different segment that shares its bucket with others or may repeat itself.
     wanted = shared.where("different > 1 or itself and times = 1").select("bucket", "different", "place.*")
-    named = texts.mapInArrow(name, f"doc_id {kind}, data binary, text_id binary")
     lists = wanted.groupBy("text_id").agg(F.collect_list(F.struct("bucket", "different", "start", "windows")).alias("wanted"))
-    one_copy = named.where(F.length("data") >= least).join(lists, "text_id").dropDuplicates(["text_id"])
+    one_copy = named.drop("row").where(F.length("data") >= least).join(lists, "text_id").dropDuplicates(["text_id"])
     data = one_copy.select("text_id", "data", F.inline("wanted")).select(
         "bucket", "text_id", "start", "different", F.expr(f"substring(data, int(start + 1), int(windows + {least - 1}))").alias("data")
     )
@@ -344,23 +339,30 @@ def remove_repeats(docs: DataFrame, least: int = 400) -> DataFrame:
             lengths = pa.array([len(text) for text in batch.column(1).to_pylist()], pa.int64())
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), lengths, pa.array(spans, span_type), pa.array(kept, pa.binary())],
-                ["doc_id", "n_bytes", "spans", "kept"],
+                ["row", "n_bytes", "spans", "kept"],
             )
 
+    kind = texts.schema["row"].dataType.simpleString()
     span_type = pa.list_(pa.struct([("from", pa.int64()), ("to", pa.int64())]))
     return (
         named.join(found, "text_id", "left")
-        .select("doc_id", "data", "found")
-        .mapInArrow(remove, f"doc_id {kind}, n_bytes long, spans array<struct<from:long,to:long>>, kept binary")
+        .select("row", "data", "found")
+        .mapInArrow(remove, f"row {kind}, n_bytes long, spans array<struct<from:long,to:long>>, kept binary")
     )
 
 
 def digests(removed: DataFrame) -> DataFrame:
     """Bytes and spans removed from every document, and the SHA-256 of what is left."""
     return removed.select(
-        "doc_id",
+        "row.doc_id",
         "n_bytes",
         (F.col("n_bytes") - F.length("kept")).cast("long").alias("n_removed"),
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def kept_text() -> Column:
+    """What is left as text; a character that a span cuts in two goes as a whole."""
+    text = F.col("kept").cast("string")
+    return F.when(F.size("spans") == 0, text).otherwise(F.replace(F.make_valid_utf8(text), F.lit("\ufffd"), F.lit("")))
