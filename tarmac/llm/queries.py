@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.llm import contamination, html_text, line_quality, near_duplicates, pieces, repeats, token_counts, top_k, toxicity
+from tarmac.llm import contamination, hidden_markov, html_text, line_quality, near_duplicates, pieces, repeats, token_counts, top_k, toxicity
 from tarmac.llm.labels import fold, labelled_texts
 
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -82,3 +82,8 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     docs, labels = _table(spark, folder, "documents"), _table(spark, folder, "labels")
     model = toxicity.fit(labelled_texts(docs, labels.where(fold("doc_id", 4) != 2), "toxic"))
     return _held_out(toxicity.score_toxicity(docs, model), 4, 2, toxicity.CUT)
+
+
+def text_probabilities(spark: SparkSession, folder: str) -> DataFrame:
+    """Probability of every document under a language model trained on six folds in seven."""
+    return hidden_markov.score_texts(_table(spark, folder, "documents"), fold("doc_id", 7) == 2)
