@@ -1,6 +1,6 @@
 """Near-duplicate documents by b-bit MinHash.
 
-Each document's shingle set is sketched by the minima of 96 hash functions. Bands of
+Each document's shingle set is sketched by the minima of 128 hash functions. Bands of
 four minima propose candidates; the low four bits of all minima, packed into whole
 words, give a similarity estimate by counting equal positions and correcting for
 chance collisions; what may be similar is confirmed on the full sets.
@@ -26,9 +26,9 @@ from tarmac.llm.workers import ship_package
 from tarmac.session import checkpoint_root, scratch_dir
 
 BANDS, ROWS = 24, 4
-HASHES = BANDS * ROWS
+HASHES = 128
 BITS = 4
-#: Estimates may fall this far below the similarity asked for: nearly four standard errors.
+#: Estimates may fall this far below the similarity asked for: four standard errors.
 SLACK = 0.15
 #: Turns in which every bucket's members are compared with one centre only.
 STAR_ROUNDS = 3
@@ -58,7 +58,7 @@ def _minima(sets: list[np.ndarray]) -> np.ndarray:
 
 
 def _pack(minima: np.ndarray) -> np.ndarray:
-    """Low bits of the minima: for each bit two words of 48 positions."""
+    """Low bits of the minima: for each bit two words of 64 positions."""
     low = mix(minima)
     places = np.uint64(1) << np.arange(_HALF, dtype=np.uint64)
     planes = [
@@ -81,7 +81,7 @@ def sketch(docs: DataFrame, words: int = 5) -> DataFrame:
                 keys, bits = [None] * len(sets), [None] * len(sets)
                 if full:
                     minima = _minima([sets[i] for i in full])
-                    bands = (minima.reshape(-1, BANDS, ROWS) * _BAND_WEIGHTS).sum(axis=2, dtype=np.uint64)
+                    bands = (minima[:, : BANDS * ROWS].reshape(-1, BANDS, ROWS) * _BAND_WEIGHTS).sum(axis=2, dtype=np.uint64)
                     for i, k, b in zip(full, mix(bands).view(np.int64), _pack(minima).view(np.int64)):
                         keys[i], bits[i] = k, b
                 yield pa.RecordBatch.from_arrays(
@@ -112,7 +112,7 @@ def _may_be_similar(a: str, b: str, similarity: float) -> Column:
     """Sizes and packed minima allow the similarity."""
     equal = F.lit(0)
     for half in (0, BITS):
-        same = F.lit(2**_HALF - 1).cast("long")
+        same = F.lit(-1).cast("long")
         for bit in range(half, half + BITS):
             same = same.bitwiseAND(F.bitwise_not(F.col(f"{a}.bits")[bit].bitwiseXOR(F.col(f"{b}.bits")[bit])))
         equal = equal + F.bit_count(same)
@@ -179,10 +179,10 @@ def near_duplicates(docs: DataFrame, percent: int = 80, words: int = 5) -> DataF
         alike = 100 * common >= percent * (F.size("s") + F.size("t") - common)
         return pairs.distinct().join(a, "a").join(b, "b").where(alike).select("a", "b")
 
-    def across(x: DataFrame, y: DataFrame) -> DataFrame:
+    def across(x: DataFrame, y: DataFrame, once: Column | bool = True) -> DataFrame:
         """Likely pairs of two components in the same bucket."""
-        met = x.alias("x").join(y.alias("y"), (F.col("x.key") == F.col("y.key")) & (F.col("x.label") != F.col("y.label"))
-                                & _may_be_similar("x", "y", similarity))
+        same_bucket = (F.col("x.key") == F.col("y.key")) & (F.col("x.label") != F.col("y.label"))
+        met = x.alias("x").join(y.alias("y"), same_bucket & _may_be_similar("x", "y", similarity) & F.lit(once))
         return met.select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b"))
 
     # Rows of one document link its different sets, which share the node.
@@ -195,7 +195,10 @@ def near_duplicates(docs: DataFrame, percent: int = 80, words: int = 5) -> DataF
             pairs = across(apart.groupBy("key").agg(centre).select("key", "centre.*"), apart)
         else:
             main = apart.groupBy("key").agg(F.mode("label").alias("main"))
-            pairs = across(apart.join(main, "key").where("label != main"), apart)
+            # A pair that shares several buckets is compared in the first of them.
+            everywhere = apart.join(apart.groupBy("node").agg(F.collect_set("key").alias("keys")), "node")
+            first_bucket = F.array_min(F.array_intersect("x.keys", "y.keys")) == F.col("x.key")
+            pairs = across(everywhere.join(main, "key").where("label != main"), everywhere, first_bucket)
         new = stored(confirm(pairs), f"links-{turn}")
         links = new if links is None else links.union(new)
         found = components(links)
