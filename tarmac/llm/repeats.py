@@ -28,9 +28,9 @@ GRAM = 64
 #: Windows that may share a segment.
 LONGEST_RUN = 512
 #: Different segments up to which a bucket is one suffix array; larger ones are split by window.
-BUCKET_SEGMENTS = 4_096
+BUCKET_SEGMENTS = 1_024
 #: Bytes of segments sorted together.
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 19
 _BASE = 0x9E3779B97F4A7C15 | 1
 _INVERSE = pow(_BASE, -1, 2**64)
 
@@ -120,7 +120,7 @@ def maximal_repeats(segments: list[bytes], least: int) -> MaximalRepeats:
     def ranked(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         order = np.argsort(keys)
         steps = keys[order]
-        rank = np.empty(n, np.int64)
+        rank = np.empty(n, np.int32)
         rank[order] = np.cumsum(np.append(1, steps[1:] != steps[:-1]))
         return order, rank
 
@@ -135,7 +135,7 @@ def maximal_repeats(segments: list[bytes], least: int) -> MaximalRepeats:
         further = np.zeros(n, np.int64)
         further[: n - depth] = rank[depth:]
         further[column + depth >= width] = 0
-        order, rank = ranked(rank * (n + 1) + further)
+        order, rank = ranked(rank.astype(np.int64) * (n + 1) + further)
         depth *= 2
         levels.append((depth, rank))
 
@@ -316,7 +316,7 @@ def remove_repeats(docs: DataFrame, least: int = 400) -> DataFrame:
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     partly = small.repartition(parts, "bucket").sortWithinPartitions("bucket").mapInArrow(_repeated_spans(least), spans)
     large = compared.where(F.col("different") > BUCKET_SEGMENTS)
-    dealt = large.withColumn("parts", F.ceil(F.col("different") / (BUCKET_SEGMENTS // 4))).mapInArrow(
+    dealt = large.withColumn("parts", F.ceil(F.col("different") / BUCKET_SEGMENTS)).mapInArrow(
         _split_windows(least), "bucket long, part long, text_id binary, start long, at array<long>, hashes array<long>"
     )
     by_window = dealt.groupBy("bucket", "part").applyInArrow(_repeated_windows(least), spans)
