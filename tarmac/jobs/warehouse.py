@@ -17,8 +17,8 @@ from tarmac.schemas import WAREHOUSE_TABLES
 from tarmac.session import scratch_dir, prepare_session
 from tarmac.sources.tables import read_source
 
-# Built warehouses of this process, by source folder, so that several jobs
-# over the same folder share one build.
+# Built warehouses of this process, by source folder and its files, so that
+# several jobs over the same drops share one build.
 _BUILT: dict[str, wh.WarehouseRun] = {}
 
 
@@ -28,9 +28,11 @@ def _records(spark: SparkSession, root: str) -> DataFrame:
 
 
 def built_warehouse(spark: SparkSession, root: str) -> wh.WarehouseRun:
-    """The warehouse of every drop in date order, built once per source folder."""
+    """The warehouse of every drop in date order, built once for the same drop files."""
     prepare_session(spark)
-    key = f"{spark.sparkContext.applicationId}:{root}"
+    files = spark.read.format("binaryFile").load(f"{root}/drop_records.parquet").select("path", "modificationTime", "length")
+    state = files.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*files.columns).cast("decimal(38,0)"))).first()
+    key = f"{spark.sparkContext.applicationId}:{root}:{tuple(state)}"
     run = _BUILT.get(key)
     if run is None:
         run = wh.backfill(_records(spark, root), scratch_dir(spark, "backfill"))
@@ -55,6 +57,7 @@ dim_passengers = _table("dim_passengers")
 dim_airports = _table("dim_airports")
 dim_aircrafts = _table("dim_aircrafts")
 dim_tariff = _table("dim_tariff")
+dim_calendar = _table("dim_calendar")
 load_fact = _table("fact_flights")
 for _name, _fn, _doc in [
     ("load_passengers", load_passengers, "The normalised passenger table after every drop."),
@@ -66,6 +69,7 @@ for _name, _fn, _doc in [
     ("dim_airports", dim_airports, "The airport dimension after every drop."),
     ("dim_aircrafts", dim_aircrafts, "The aircraft dimension after every drop."),
     ("dim_tariff", dim_tariff, "The fare-class dimension after every drop."),
+    ("dim_calendar", dim_calendar, "Every day of the years in which flights were planned or flown."),
     ("load_fact", load_fact, "The fact table appended drop by drop; stored rows never restated."),
 ]:
     _fn.__name__ = _name
@@ -130,7 +134,8 @@ def reset_landing_tables(spark: SparkSession, root: str) -> DataFrame:
         landing[{"passengers": "passenger", "airports": "airport", "ticket_flights": "ticket_flight"}.get(name, name)] = df.drop("drop_name")
     out = None
     for name in ["stage", "flights", "passenger", "aircraft", "airport", "ticket_flight"]:
-        emptied = wh.write_table(landing[name].limit(0), base, f"landing_{name}")
+        loaded = wh.write_table(landing[name], base, f"landing_{name}")
+        emptied = wh.write_table(spark.createDataFrame([], loaded.schema), base, f"landing_{name}")
         row = emptied.agg(F.count(F.lit(1)).alias("row_count")).select(
             F.lit(name).alias("table_name"), "row_count", F.lit(len(emptied.columns)).cast("int").alias("column_count")
         )

@@ -1,22 +1,9 @@
-"""Lookup joins against reference tables, and proofs of small size."""
+"""Lookup joins against reference tables."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 
-# Row bound under which a table counts as small where a job needs a proven
-# bound (for example to number rows in a single window).
-SMALL_ROW_LIMIT = 1_000_000
-
-
-def is_small(df: DataFrame, max_rows: int = SMALL_ROW_LIMIT) -> bool:
-    """Prove that a table holds at most ``max_rows`` rows.
-
-    Reads at most ``max_rows + 1`` rows, so the check stays cheap even when the
-    table turns out to be large.
-    """
-    return df.limit(max_rows + 1).count() <= max_rows
-
 
 def lookup(df: DataFrame, ref: DataFrame, on: Column | str | list[str], how: str = "left") -> DataFrame:
     """Join ``df`` to a reference table (catalog, dimension, small aggregate).

@@ -10,33 +10,17 @@ from pyspark.sql import functions as F
 from tarmac.session import checkpoint_root
 
 
-# New members up to this many rows are numbered in a single window; more go
-# through the distributed numbering.
-SINGLE_TASK_ROWS = 100_000
-
-
 def assign_surrogate_ids(df: DataFrame, order_by: list[str], id_col: str, start: int = 0) -> DataFrame:
     """Number the rows ``start + 1, start + 2, ...`` in ``order_by`` order.
 
-    A global ``row_number()`` pulls every row into one task, so it is used only
-    when the input is proven to hold at most ``SINGLE_TASK_ROWS`` rows.
-    Otherwise the rows are range-partitioned on the order, numbered within
-    each partition, and shifted by the row counts of the partitions before
-    them; only the per-partition counts (one row per partition) are combined
-    centrally. The range bounds are sampled, so the numbered rows are
-    checkpointed before the counts are taken, keeping both passes on the same
-    partitioning.
+    A global ``row_number()`` would pull every row into one task. The rows are
+    range-partitioned on the order instead, numbered within each partition, and
+    shifted by the row counts of the partitions before them; only the
+    per-partition counts (one row per partition) are combined centrally. The
+    range bounds are sampled, so the numbered rows are checkpointed before the
+    counts are taken, keeping both passes on the same partitioning.
     """
-    from tarmac.operators.joins import is_small
-
     ordered = [F.col(c).asc_nulls_first() for c in order_by]
-    if is_small(df, SINGLE_TASK_ROWS):
-        number = F.row_number().over(Window.orderBy(*ordered))
-        return df.withColumn(id_col, (F.lit(start) + number).cast("bigint"))
-    return _distributed_ids(df, ordered, id_col, start)
-
-
-def _distributed_ids(df: DataFrame, ordered: list, id_col: str, start: int) -> DataFrame:
     spark = df.sparkSession
     checkpoint_root(spark)
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))

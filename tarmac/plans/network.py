@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tarmac.operators.joins import is_small
 from tarmac.session import checkpoint_root
 
 CANCELLED = "Cancelled"
@@ -94,7 +93,8 @@ def airport_hub_rank(
     rank that flows along edges) is a window sum over that small vector. Each
     round reads the previous ranks once, so the lazy plan grows linearly. Rounds
     run lazily in groups; each group is checkpointed and tested for
-    convergence with one action.
+    convergence with one action. Ranks that still move after ``max_iter``
+    rounds are an error.
     """
     nodes = flights.select(F.col("departure_airport").alias("node")).unionByName(
         flights.select(F.col("arrival_airport").alias("node"))
@@ -109,13 +109,14 @@ def airport_hub_rank(
     share = _cut(weights.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("out_w")).alias("p")))
     ranks = _cut(nodes.select("node", F.lit(1.0 / n).alias("rank")))
     zero = nodes.select("node", F.lit(0.0).alias("inflow"))
-    edge_side = F.broadcast(share) if is_small(share) else share
     everyone = Window.partitionBy()
     done = 0
-    while done < max_iter:
+    while True:
+        if done >= max_iter:
+            raise RuntimeError(f"hub ranks have not converged after {done} rounds")
         start = ranks
         for _ in range(rounds_per_check):
-            sent = ranks.join(edge_side, ranks["node"] == edge_side["src"]).select(
+            sent = ranks.join(share, ranks["node"] == share["src"]).select(
                 F.col("dst").alias("node"), (F.col("rank") * F.col("p")).alias("inflow")
             )
             joined = sent.unionByName(zero).groupBy("node").agg(F.sum("inflow").alias("inflow"))

@@ -89,8 +89,8 @@ def sequence_batches(stage: DataFrame, batch_cols: list[str], order_cols: list[s
     return staged, batches
 
 
-def calendar_for(flights: DataFrame) -> DataFrame:
-    """Calendar days covering whole years of every scheduled or actual flight time.
+def calendar_for(flights: DataFrame, stored: DataFrame | None = None) -> DataFrame:
+    """Calendar days covering whole years of every scheduled or actual flight time and stored day.
 
     The year range is a one-row aggregate expanded into days inside Spark;
     with no flights the calendar is empty.
@@ -98,7 +98,10 @@ def calendar_for(flights: DataFrame) -> DataFrame:
     cols = ["scheduled_departure", "actual_departure", "scheduled_arrival", "actual_arrival"]
     years = flights.agg(
         F.min(F.least(*[F.year(c) for c in cols])).alias("lo"), F.max(F.greatest(*[F.year(c) for c in cols])).alias("hi")
-    ).where(F.col("lo").isNotNull())
+    )
+    if stored is not None:
+        years = years.unionByName(stored.agg(F.min(F.year("date")).alias("lo"), F.max(F.year("date")).alias("hi")))
+    years = years.agg(F.min("lo").alias("lo"), F.max("hi").alias("hi")).where(F.col("lo").isNotNull())
     days = years.select(
         F.explode(F.sequence(F.make_date("lo", F.lit(1), F.lit(1)), F.make_date("hi", F.lit(12), F.lit(31)), F.expr("interval 1 day"))).alias("date")
     )
@@ -140,9 +143,10 @@ def run_batches(
         dims = extend_dimensions(with_seq, {k: state[k] for k in DIMENSION_TABLES if k in state}, trust_state)
         for name in DIMENSION_TABLES:
             written[name] = write_table(dims[name], root, name)
-        calendar = state.get("dim_calendar")
-        if calendar is None:
-            calendar = calendar_for(written["flights"])
+        # Every version counts: a day stays even if a later drop moves its flight.
+        times = ["scheduled_departure", "actual_departure", "scheduled_arrival", "actual_arrival"]
+        versions = load.flight_versions.select(*times).unionByName(written["flights"].select(*times))
+        calendar = calendar_for(versions, state.get("dim_calendar"))
         written["dim_calendar"] = write_table(calendar, root, "dim_calendar")
 
         star = {name: written[name] for name in [*DIMENSION_TABLES, "dim_calendar"]}

@@ -16,6 +16,7 @@ holding the CSV files of that upload. Two steps, both restartable:
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
@@ -23,11 +24,13 @@ from pyspark.sql.types import LongType, StructField, StructType
 from tarmac.functions.typing import drop_date
 from tarmac.plans import warehouse as wh
 from tarmac.plans.stage import parse_records
-from tarmac.schemas import EXTRACT_COLUMNS
+from tarmac.schemas import EXTRACT_COLUMNS, WAREHOUSE_SCHEMAS
 from tarmac.sources.records import payload_records
 
 UPLOAD_FORMAT = "yyyyMMdd'T'HHmmss'Z'"
 PATH_PATTERN = r"drop_name=([^/]+)/upload=([^/]+)/([^/]+)$"
+#: What identifies an upload file.
+FILE = ["drop_name", "uploaded_at", "file_name"]
 STAGE_COLUMNS = ["drop_name", "uploaded_at", "file_name", "record_index", "record", "malformed", *EXTRACT_COLUMNS]
 COMMITS = StructType([StructField("version", LongType(), False)])
 
@@ -91,30 +94,37 @@ def committed_versions(spark: SparkSession, root: str) -> list[int]:
     """Versions of the warehouse whose commit marker exists."""
     try:
         rows = spark.read.schema(COMMITS).parquet(f"{root}/_commits").collect()
-    except Exception:
+    except AnalysisException as error:
+        # Only a folder that isn't there means that nothing was committed.
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return []
     return sorted(r.version for r in rows)
 
 
 def apply_pending(spark: SparkSession, stage_path: str, root: str) -> int | None:
-    """Merge uploads not yet in the warehouse into a new committed version.
+    """Merge upload files not yet in the warehouse into a new committed version.
 
     Uploads apply one after another in arrival (upload time) order, each as
     one step: a re-sent drop comes after its earlier upload and a late drop
-    after what arrived before it. Returns the version now current.
+    after what arrived before it. A file that arrives after others of its
+    upload were applied is applied in the next run. Returns the version now
+    current, None before the first.
     """
     versions = committed_versions(spark, root)
     current = versions[-1] if versions else None
-    staged = spark.read.parquet(stage_path)
-    uploads = staged.select("drop_name", "uploaded_at").distinct()
+    text = {name: "string" for name in STAGE_COLUMNS}
+    kinds = text | {"uploaded_at": "timestamp", "record_index": "long", "malformed": "boolean"}
+    staged = spark.read.schema(", ".join(f"{name} {kind}" for name, kind in kinds.items())).parquet(stage_path)
+    uploads = staged.select(*FILE).distinct()
     if current is not None:
         applied = spark.read.parquet(f"{root}/v{current}/applied")
-        uploads = uploads.join(applied, ["drop_name", "uploaded_at"], "left_anti")
+        uploads = uploads.join(applied, FILE, "left_anti")
     if uploads.limit(1).count() == 0:
         return current
     version = (current or 0) + 1
     out = f"{root}/v{version}"
-    pending = staged.join(uploads, ["drop_name", "uploaded_at"], "left_semi")
+    pending = staged.join(uploads, FILE, "left_semi")
     wh.write_table(pending.where("malformed").select("drop_name", "uploaded_at", "file_name", "record_index", "record"), out, "malformed")
     stage = pending.where(~F.col("malformed")).select(
         "drop_name", "uploaded_at", drop_date(F.col("drop_name")).alias("drop_date"), *EXTRACT_COLUMNS
@@ -142,6 +152,8 @@ def ingest_incremental(
     stage_path = f"{root}/stream_stage"
     stream_uploads(spark, inbox, stage_path, f"{checkpoint}/stage", max_files_per_trigger, archive_dir)
     version = apply_pending(spark, stage_path, root)
+    if version is None:
+        return spark.createDataFrame([], WAREHOUSE_SCHEMAS["fact_flights"])
     return wh.read_warehouse(spark, f"{root}/v{version}")["fact_flights"]
 
 

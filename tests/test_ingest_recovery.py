@@ -50,3 +50,15 @@ def test_interrupted_run_is_redone_cleanly(spark, data_dir, monkeypatch):
     assert redone.count() == redone.select("ticket_no", "flight_id").distinct().count()
     assert redone.exceptAll(clean).count() == 0 and clean.exceptAll(redone).count() == 0
     assert ingest.apply_pending(spark, f"{base}/wh/stream_stage", f"{base}/wh") == 1
+
+
+def test_late_file_of_an_applied_upload_is_loaded(spark, data_dir):
+    recs = read_source(spark, os.path.join(data_dir, "odd"), "drop_records").where("drop_name = '12-30-2023.csv'")
+    recs = recs.withColumn("file_name", F.concat("file_name", (F.xxhash64(F.substring_index("record", ",", 4)) % 2).cast("string")))
+    base = f"{checkpoint_root(spark)}/late-{uuid.uuid4().hex[:8]}"
+    first = recs.agg(F.min("file_name")).first()[0]
+    facts = []
+    for part in (recs.where(F.col("file_name") == first), recs.where(F.col("file_name") != first)):
+        _inbox(part, f"{base}/inbox")
+        facts.append(ingest.ingest_incremental(spark, f"{base}/inbox", f"{base}/ck", f"{base}/wh").count())
+    assert 0 < facts[0] < facts[1]

@@ -21,12 +21,9 @@ def test_surrogate_ids_match_global_row_number(spark):
     assert got.count() == 5000
 
 
-def test_distributed_ids_match_global_row_number(spark, monkeypatch):
-    from tarmac.operators import keys
-
-    monkeypatch.setattr(keys, "SINGLE_TASK_ROWS", 10)
+def test_ids_match_global_row_number(spark):
     df = spark.range(0, 3000).select((F.col("id") * 7919 % 3000).cast("string").alias("key"))
-    got = keys.assign_surrogate_ids(df, ["key"], "sid", start=3)
+    got = assign_surrogate_ids(df, ["key"], "sid", start=3)
     oracle = df.withColumn("sid", F.row_number().over(Window.orderBy("key")) + 3)
     assert got.select("key", "sid").exceptAll(oracle.select("key", "sid")).count() == 0
     assert got.count() == 3000
