@@ -8,12 +8,14 @@ chance collisions; what may be similar is confirmed on the full sets.
 Equal sets stand for one node from the start. A bucket of candidates is never
 expanded into all its pairs: first its members are compared with one centre, and only
 where a bucket still falls into several components its members are compared across
-them. That tests every candidate pair that could still join two components.
+them, by a signature four times as long. That tests every candidate pair that could
+still join two components.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -26,23 +28,34 @@ from tarmac.llm.workers import ship_package
 from tarmac.session import checkpoint_root, scratch_dir
 
 BANDS, ROWS = 24, 4
-HASHES = 128
-BITS = 4
-#: Estimates may fall this far below the similarity asked for: four standard errors.
-SLACK = 0.15
+
+
+class Signature(NamedTuple):
+    """The low ``bits`` of the minima of the first ``hashes`` functions."""
+
+    hashes: int
+    bits: int
+    #: Estimates may fall this far below the similarity asked for: over four standard errors.
+    slack: float
+
+
+SHORT = Signature(128, 4, 0.15)
+#: Told apart with this one: members of one bucket that are in different components.
+LONG = Signature(512, 2, 0.09)
 #: Turns in which every bucket's members are compared with one centre only.
 STAR_ROUNDS = 3
 _RANDOM = np.random.RandomState(7_919)
-_FACTORS = _RANDOM.randint(1, 2**63, HASHES).astype(np.uint64) * np.uint64(2) + np.uint64(1)
+_FACTORS = _RANDOM.randint(1, 2**63, LONG.hashes).astype(np.uint64) * np.uint64(2) + np.uint64(1)
 _BAND_WEIGHTS = _RANDOM.randint(1, 2**63, (BANDS, ROWS)).astype(np.uint64) * np.uint64(2) + np.uint64(1)
-_HALF = HASHES // 2
+#: Positions of a signature that fit one word.
+_WORD = 64
 #: Shingles hashed together, so that the arrays stay in the processor's cache.
 _CHUNK = 32_768
 
 
-def _minima(sets: list[np.ndarray]) -> np.ndarray:
-    """The least value of every hash function over each non-empty set."""
-    out = np.empty((len(sets), HASHES), np.uint64)
+def _minima(sets: list[np.ndarray], hashes: int) -> np.ndarray:
+    """The least value of the first ``hashes`` functions over each non-empty set."""
+    out = np.empty((len(sets), hashes), np.uint64)
     start = 0
     while start < len(sets):
         end, total = start + 1, len(sets[start])
@@ -51,22 +64,22 @@ def _minima(sets: list[np.ndarray]) -> np.ndarray:
             end += 1
         flat = np.concatenate(sets[start:end])
         starts = np.cumsum([0] + [len(s) for s in sets[start : end - 1]])
-        for i, factor in enumerate(_FACTORS):
+        for i, factor in enumerate(_FACTORS[:hashes]):
             out[start:end, i] = np.minimum.reduceat(flat * factor, starts)
         start = end
     return out
 
 
-def _pack(minima: np.ndarray) -> np.ndarray:
-    """Low bits of the minima: for each bit two words of 64 positions."""
+def _pack(minima: np.ndarray, bits: int) -> np.ndarray:
+    """Low bits of the minima: for every 64 positions one word a bit."""
     low = mix(minima)
-    places = np.uint64(1) << np.arange(_HALF, dtype=np.uint64)
+    places = np.uint64(1) << np.arange(_WORD, dtype=np.uint64)
     planes = [
-        (((low[:, half : half + _HALF] >> np.uint64(bit)) & np.uint64(1)) * places).sum(axis=1, dtype=np.uint64)
-        for half in (0, _HALF)
-        for bit in range(BITS)
+        (((low[:, start : start + _WORD] >> np.uint64(bit)) & np.uint64(1)) * places).sum(axis=1, dtype=np.uint64)
+        for start in range(0, low.shape[1], _WORD)
+        for bit in range(bits)
     ]
-    return np.stack(planes, axis=1)
+    return np.stack(planes, axis=1).view(np.int64)
 
 
 def sketch(docs: DataFrame, words: int = 5) -> DataFrame:
@@ -80,9 +93,9 @@ def sketch(docs: DataFrame, words: int = 5) -> DataFrame:
                 full = [i for i, s in enumerate(sets) if len(s)]
                 keys, bits = [None] * len(sets), [None] * len(sets)
                 if full:
-                    minima = _minima([sets[i] for i in full])
+                    minima = _minima([sets[i] for i in full], SHORT.hashes)
                     bands = (minima[:, : BANDS * ROWS].reshape(-1, BANDS, ROWS) * _BAND_WEIGHTS).sum(axis=2, dtype=np.uint64)
-                    for i, k, b in zip(full, mix(bands).view(np.int64), _pack(minima).view(np.int64)):
+                    for i, k, b in zip(full, mix(bands).view(np.int64), _pack(minima, SHORT.bits)):
                         keys[i], bits[i] = k, b
                 yield pa.RecordBatch.from_arrays(
                     [
@@ -100,26 +113,38 @@ def sketch(docs: DataFrame, words: int = 5) -> DataFrame:
 
 
 def _shingle_sets(texts: DataFrame, words: int) -> DataFrame:
+    """``node``, its ``shingles`` and the ``long_bits`` of its longer signature; texts have words."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [shingle_set(text, words).view(np.int64) for text in batch.column(1).to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.list_(pa.int64()))], ["node", "shingles"])
+        for whole in batches:
+            for at in range(0, len(whole), 1_000):
+                batch = whole.slice(at, 1_000)
+                found = [shingle_set(text, words) for text in batch.column(1).to_pylist()]
+                bits = _pack(_minima(found, LONG.hashes), LONG.bits)
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        batch.column(0),
+                        pa.array([s.view(np.int64) for s in found], pa.list_(pa.int64())),
+                        pa.array(list(bits), pa.list_(pa.int64())),
+                    ],
+                    ["node", "shingles", "long_bits"],
+                )
 
-    return texts.select("node", "text").mapInArrow(run, "node long, shingles array<long>")
+    return texts.select("node", "text").mapInArrow(run, "node long, shingles array<long>, long_bits array<long>")
 
 
-def _may_be_similar(a: str, b: str, similarity: float) -> Column:
+def _may_be_similar(a: str, b: str, similarity: float, signature: Signature) -> Column:
     """Sizes and packed minima allow the similarity."""
     equal = F.lit(0)
-    for half in (0, BITS):
+    for start in range(0, signature.hashes // _WORD * signature.bits, signature.bits):
         same = F.lit(-1).cast("long")
-        for bit in range(half, half + BITS):
+        for bit in range(start, start + signature.bits):
             same = same.bitwiseAND(F.bitwise_not(F.col(f"{a}.bits")[bit].bitwiseXOR(F.col(f"{b}.bits")[bit])))
         equal = equal + F.bit_count(same)
-    by_chance = 2.0**-BITS
-    estimate = (equal / HASHES - by_chance) / (1 - by_chance)
+    by_chance = 2.0**-signature.bits
+    estimate = (equal / signature.hashes - by_chance) / (1 - by_chance)
     small, large = F.least(f"{a}.n", f"{b}.n"), F.greatest(f"{a}.n", f"{b}.n")
-    return (estimate >= similarity - SLACK) & (small >= F.lit(similarity - 1e-9) * large)
+    return (estimate >= similarity - signature.slack) & (small >= F.lit(similarity - 1e-9) * large)
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -169,7 +194,7 @@ def near_duplicates(docs: DataFrame, percent: int = 80, words: int = 5) -> DataF
     shared = spread.groupBy("key").agg(F.count(F.lit(1)).alias("members")).where("members > 1").select("key")
     # Only what shares a bucket can have links.
     members = stored(spread.join(shared, "key", "left_semi"), "members")
-    texts = docs.select(F.col("doc_id").cast("long").alias("node"), "text")
+    texts = docs.select(F.col("doc_id").cast("long").alias("node"), "text").where(F.col("text").rlike(r"[^\x20\x09-\x0D]"))
     full = stored(_shingle_sets(texts.join(members.select("node").distinct(), "node", "left_semi"), words), "sets")
 
     def confirm(pairs: DataFrame) -> DataFrame:
@@ -179,10 +204,10 @@ def near_duplicates(docs: DataFrame, percent: int = 80, words: int = 5) -> DataF
         alike = 100 * common >= percent * (F.size("s") + F.size("t") - common)
         return pairs.distinct().join(a, "a").join(b, "b").where(alike).select("a", "b")
 
-    def across(x: DataFrame, y: DataFrame, once: Column | bool = True) -> DataFrame:
+    def across(x: DataFrame, y: DataFrame, signature: Signature = SHORT, once: Column | bool = True) -> DataFrame:
         """Likely pairs of two components in the same bucket."""
         same_bucket = (F.col("x.key") == F.col("y.key")) & (F.col("x.label") != F.col("y.label"))
-        met = x.alias("x").join(y.alias("y"), same_bucket & _may_be_similar("x", "y", similarity) & F.lit(once))
+        met = x.alias("x").join(y.alias("y"), same_bucket & _may_be_similar("x", "y", similarity, signature) & F.lit(once))
         return met.select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b"))
 
     # Rows of one document link its different sets, which share the node.
@@ -196,9 +221,11 @@ def near_duplicates(docs: DataFrame, percent: int = 80, words: int = 5) -> DataF
         else:
             main = apart.groupBy("key").agg(F.mode("label").alias("main"))
             # A pair that shares several buckets is compared in the first of them.
-            everywhere = apart.join(apart.groupBy("node").agg(F.collect_set("key").alias("keys")), "node")
+            everywhere = apart.drop("bits").join(apart.groupBy("node").agg(F.collect_set("key").alias("keys")), "node")
+            # Rows that share a doc_id but not their text have a signature each.
+            everywhere = everywhere.join(full.select("node", F.col("long_bits").alias("bits")).distinct(), "node")
             first_bucket = F.array_min(F.array_intersect("x.keys", "y.keys")) == F.col("x.key")
-            pairs = across(everywhere.join(main, "key").where("label != main"), everywhere, first_bucket)
+            pairs = across(everywhere.join(main, "key").where("label != main"), everywhere, LONG, first_bucket)
         new = stored(confirm(pairs), f"links-{turn}")
         links = new if links is None else links.union(new)
         found = components(links)
