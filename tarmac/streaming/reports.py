@@ -1,35 +1,24 @@
-"""Streaming reports over the drop-record stream, with keyed state and checkpoints.
-
-The stream is the drop records as their uploads arrive (files of an inbox,
-read with a fixed schema). Each report keeps its state per key with
-``applyInPandasWithState`` and appends every changed state row, tagged with a
-per-key version, to a Parquet changelog; the checkpoint makes the changelog
-exactly-once across restarts. The current answer is the latest version of
-each key, read back as a batch. A key that could hold a large share of the
-stream (one flight, one day) is split by a salt into several state groups,
-and the final read combines them.
+"""Streaming reports over the drop-record stream.
+
+The stream is the drop records as their uploads arrive (files of an inbox, read with a
+fixed schema). Each report is a running aggregation whose state lives in the query's
+checkpoint, so a restart goes on where the last run stopped. The answer is read from
+that state as a batch. Every key keeps a few plain values, however often it occurs, and
+records of a frequent key are combined before they are shuffled.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.streaming import DataStreamWriter
 
 from tarmac.functions.typing import drop_date
 from tarmac.plans.stage import parse_records
 from tarmac.schemas import DROP_RECORDS
 
-SALTS = 8
-
-# The state functions below run in Python workers. They are shipped by value,
-# so workers need neither this package installed nor the driver's path.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+_STATUS_FIELDS = ["uploaded_at", "drop_name", "flight_no", "status", "actual_departure", "actual_arrival"]
+WATERMARK_DELAY = "4 days"
 
 
 def record_stream(spark: SparkSession, inbox: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -40,196 +29,59 @@ def record_stream(spark: SparkSession, inbox: str, max_files_per_trigger: int |
     return reader.parquet(inbox)
 
 
-def _run(df: DataFrame, out: str, checkpoint: str) -> DataFrame:
-    query = (
-        df.writeStream.format("parquet")
-        .option("path", out)
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    return df.sparkSession.read.parquet(out)
-
-
-def _latest(changelog: DataFrame, keys: list[str]) -> DataFrame:
-    w = Window.partitionBy(*keys).orderBy(F.col("_version").desc())
-    return changelog.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn", "_version")
-
-
-# --- repeated records ---------------------------------------------------------
-
-_DEDUPE_OUT = "drop_name string, record string, first_seen timestamp, record_id long, copies long, _version long"
-_DEDUPE_STATE = "first_seen timestamp, record_id long, copies long, version long"
-
-
-def _dedupe(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    best = None
-    count = 0
-    for pdf in batches:
-        count += len(pdf)
-        top = pdf.sort_values(["uploaded_at", "record_id"]).iloc[0]
-        cand = (top["uploaded_at"], int(top["record_id"]))
-        best = cand if best is None or cand < best else best
-    if state.exists:
-        first_seen, record_id, copies, version = state.get
-        stored = (pd.Timestamp(first_seen), int(record_id))
-        best = min(stored, (pd.Timestamp(best[0]), best[1]))
-        count += int(copies)
-        version = int(version) + 1
-    else:
-        version = 1
-    state.update((best[0].to_pydatetime() if hasattr(best[0], "to_pydatetime") else best[0], best[1], count, version))
-    yield pd.DataFrame(
-        {
-            "drop_name": [key[0]],
-            "record": [key[1]],
-            "first_seen": [best[0]],
-            "record_id": [best[1]],
-            "copies": [count],
-            "_version": [version],
-        }
-    )
-
-
-def stream_dedupe_records(stream: DataFrame, out: str, checkpoint: str) -> DataFrame:
+def _process(writer: DataStreamWriter, checkpoint: str) -> None:
+    """Process everything that has arrived."""
+    writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination()
+
+
+def _state(spark: SparkSession, checkpoint: str, *values: str) -> DataFrame:
+    """Grouping columns and aggregates, named ``values``, of the aggregation that ``checkpoint`` holds."""
+    stored = spark.read.format("statestore").load(checkpoint).select("key.*", "value.*")
+    return stored.toDF(*stored.columns[: -len(values)], *values)
+
+
+def _running(aggregated: DataFrame, checkpoint: str, *values: str) -> DataFrame:
+    """The state of a running aggregation after everything that has arrived."""
+    _process(aggregated.writeStream.format("noop").outputMode("update"), checkpoint)
+    return _state(aggregated.sparkSession, checkpoint, *values)
+
+
+def stream_dedupe_records(stream: DataFrame, checkpoint: str) -> DataFrame:
     """One row per distinct (drop, record text): first upload time, its smallest record id, copies."""
-    keyed = stream.select("drop_name", "record", "uploaded_at", "record_id").groupBy("drop_name", "record")
-    changes = keyed.applyInPandasWithState(_dedupe, _DEDUPE_OUT, _DEDUPE_STATE, "append", GroupStateTimeout.NoTimeout)
-    return _latest(_run(changes, out, checkpoint), ["drop_name", "record"])
-
-
-# --- latest flight state ------------------------------------------------------
-
-_STATUS_FIELDS = ["flight_no", "status", "actual_departure", "actual_arrival"]
-_STATUS_OUT = (
-    "flight_id string, _salt int, uploaded_at timestamp, drop_name string, flight_no string, status string, "
-    "actual_departure string, actual_arrival string, _version long"
-)
-_STATUS_STATE = (
-    "uploaded_at timestamp, drop_name string, flight_no string, status string, actual_departure string, "
-    "actual_arrival string, version long"
-)
-
-
-def _latest_status(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    best = None
-    for pdf in batches:
-        top = pdf.sort_values(["uploaded_at", "drop_name"]).iloc[-1]
-        cand = (pd.Timestamp(top["uploaded_at"]), top["drop_name"], *[top[c] for c in _STATUS_FIELDS])
-        best = cand if best is None or cand[:2] > best[:2] else best
-    version = 1
-    if state.exists:
-        stored = state.get
-        prev = (pd.Timestamp(stored[0]), stored[1], *stored[2:6])
-        version = int(stored[6]) + 1
-        if prev[:2] >= best[:2]:
-            return
-    state.update((best[0].to_pydatetime(), *best[1:], version))
-    row = dict(zip(["uploaded_at", "drop_name", *_STATUS_FIELDS], best))
-    yield pd.DataFrame([{"flight_id": key[0], "_salt": key[1], **row, "_version": version}])
-
-
-def stream_latest_status(stream: DataFrame, out: str, checkpoint: str) -> DataFrame:
+    first = F.min(F.struct("uploaded_at", "record_id"))
+    copies = _running(stream.groupBy("drop_name", "record").agg(first, F.count(F.lit(1))), checkpoint, "first", "copies")
+    return copies.select("drop_name", "record", F.col("first.uploaded_at").alias("first_seen"), "first.record_id", "copies")
+
+
+def stream_latest_status(stream: DataFrame, checkpoint: str) -> DataFrame:
     """Latest reported state of every exported flight, by upload arrival."""
     rows, _ = parse_records(stream)
-    rows = rows.where(F.col("flight_id").isNotNull()).withColumn(
-        "_salt", F.pmod(F.xxhash64("drop_name", "uploaded_at"), F.lit(SALTS)).cast("int")
-    )
-    keyed = rows.select("flight_id", "_salt", "uploaded_at", "drop_name", *_STATUS_FIELDS).groupBy("flight_id", "_salt")
-    changes = keyed.applyInPandasWithState(_latest_status, _STATUS_OUT, _STATUS_STATE, "append", GroupStateTimeout.NoTimeout)
-    per_salt = _latest(_run(changes, out, checkpoint), ["flight_id", "_salt"])
-    best = per_salt.groupBy("flight_id").agg(F.max(F.struct("uploaded_at", "drop_name", *_STATUS_FIELDS)).alias("_v"))
-    return best.select("flight_id", *[F.col(f"_v.{c}").alias(c) for c in ["uploaded_at", "drop_name", *_STATUS_FIELDS]])
-
-
-# --- distinct tickets per flight ---------------------------------------------
-
-_BOOK_OUT = "flight_id string, _salt int, tickets long, last_seen timestamp, _version long"
-_BOOK_STATE = "tickets array<string>, last_seen timestamp, version long"
-
-
-def _bookings(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    seen: set[str] = set()
-    last = None
-    version = 1
-    if state.exists:
-        stored = state.get
-        seen = set(stored[0] or [])
-        last = pd.Timestamp(stored[1])
-        version = int(stored[2]) + 1
-    before = (len(seen), last)
-    for pdf in batches:
-        seen.update(t for t in pdf["ticket_no"].dropna().tolist())
-        top = pd.Timestamp(pdf["uploaded_at"].max())
-        last = top if last is None or top > last else last
-    if (len(seen), last) == before:
-        return
-    state.update((sorted(seen), last.to_pydatetime(), version))
-    yield pd.DataFrame([{"flight_id": key[0], "_salt": key[1], "tickets": len(seen), "last_seen": last, "_version": version}])
-
-
-def stream_bookings_per_flight(stream: DataFrame, out: str, checkpoint: str) -> DataFrame:
-    """Running number of distinct tickets seen with each exported flight, and when it was last seen."""
-    rows, _ = parse_records(stream)
-    rows = rows.where(F.col("flight_id").isNotNull()).withColumn(
-        "_salt", F.pmod(F.xxhash64("ticket_no"), F.lit(SALTS)).cast("int")
-    )
-    keyed = rows.select("flight_id", "_salt", "ticket_no", "uploaded_at").groupBy("flight_id", "_salt")
-    changes = keyed.applyInPandasWithState(_bookings, _BOOK_OUT, _BOOK_STATE, "append", GroupStateTimeout.NoTimeout)
-    per_salt = _latest(_run(changes, out, checkpoint), ["flight_id", "_salt"])
-    return per_salt.groupBy("flight_id").agg(F.sum("tickets").cast("bigint").alias("tickets"), F.max("last_seen").alias("last_seen"))
-
+    latest = rows.where("flight_id is not null").groupBy("flight_id").agg(F.max(F.struct(*_STATUS_FIELDS)))
+    return _running(latest, checkpoint, "latest").select("flight_id", "latest.*")
 
-# --- records per drop day -------------------------------------------------------
 
-_DAY_OUT = "window_start timestamp, _salt int, records long, flights long, uploads array<string>, _version long"
-_DAY_STATE = "records long, flights array<string>, uploads array<string>, version long"
-WATERMARK_DELAY = "4 days"
+def stream_bookings_per_flight(stream: DataFrame, checkpoint: str) -> DataFrame:
+    """Number of distinct tickets seen with each exported flight, and when it was last seen."""
+    rows, _ = parse_records(stream)
+    tickets = rows.where("flight_id is not null").groupBy("flight_id", "ticket_no").agg(F.max("uploaded_at"))
+    seen = _running(tickets, checkpoint, "last_seen")
+    return seen.groupBy("flight_id").agg(F.count("ticket_no").alias("tickets"), F.max("last_seen").alias("last_seen"))
 
 
-def _day_counts(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    if state.hasTimedOut:
-        state.remove()
-        return
-    records, flights, uploads, version = 0, set(), set(), 1
-    if state.exists:
-        stored = state.get
-        records, flights, uploads, version = int(stored[0]), set(stored[1] or []), set(stored[2] or []), int(stored[3]) + 1
-    for pdf in batches:
-        records += len(pdf)
-        flights.update(pdf["flight_id"].dropna().tolist())
-        uploads.update((pdf["drop_name"] + "|" + pdf["uploaded_at"].astype(str)).tolist())
-    state.update((records, sorted(flights), sorted(uploads), version))
-    window_end_ms = int(pd.Timestamp(key[0]).timestamp() * 1000) + 86_400_000
-    state.setTimeoutTimestamp(window_end_ms)
-    yield pd.DataFrame(
-        [{"window_start": key[0], "_salt": key[1], "records": records, "flights": len(flights), "uploads": sorted(uploads), "_version": version}]
-    )
-
-
-def stream_drop_day_counts(stream: DataFrame, out: str, checkpoint: str) -> DataFrame:
+def stream_drop_day_counts(stream: DataFrame, closed: str, checkpoint: str) -> DataFrame:
     """Records, uploads and flights per one-day event-time window of the drop date.
 
-    Event time is the drop date at midnight UTC with a four-day watermark; a
-    day's state is dropped once the watermark passes the end of its window.
+    Event time is the drop date at midnight UTC with a four-day watermark. Counts of
+    days that the watermark has passed move from the state to the table ``closed``.
     """
+    spark = stream.sparkSession
     rows, _ = parse_records(stream)
     timed = rows.withColumn("event_time", F.to_timestamp(drop_date(F.col("drop_name")))).withWatermark("event_time", WATERMARK_DELAY)
-    keyed = timed.select(
-        F.window("event_time", "1 day").start.alias("window_start"),
-        F.pmod(F.xxhash64("flight_id"), F.lit(SALTS)).cast("int").alias("_salt"),
-        "event_time",
-        "flight_id",
-        "drop_name",
-        "uploaded_at",
-    ).groupBy("window_start", "_salt")
-    changes = keyed.applyInPandasWithState(_day_counts, _DAY_OUT, _DAY_STATE, "append", GroupStateTimeout.EventTimeTimeout)
-    per_salt = _latest(_run(changes, out, checkpoint), ["window_start", "_salt"])
-    out_df = per_salt.groupBy("window_start").agg(
-        F.sum("records").cast("bigint").alias("records"),
-        F.size(F.array_distinct(F.flatten(F.collect_list("uploads")))).cast("bigint").alias("uploads"),
-        F.sum("flights").cast("bigint").alias("flights"),
-    )
-    return out_df.select("window_start", (F.col("window_start") + F.expr("interval 1 day")).alias("window_end"), "records", "uploads", "flights")
+    counts = timed.groupBy(F.window("event_time", "1 day"), "drop_name", "uploaded_at", "flight_id").agg(F.count(F.lit(1)).alias("records"))
+    _process(counts.writeStream.format("parquet").option("path", closed).outputMode("append"), checkpoint)
+    days = spark.read.schema(counts.schema).parquet(closed).unionByName(_state(spark, checkpoint, "records"))
+    return days.groupBy("window").agg(
+        F.sum("records").alias("records"),
+        F.count_distinct("drop_name", "uploaded_at").alias("uploads"),
+        F.count_distinct("flight_id").alias("flights"),
+    ).select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "records", "uploads", "flights")
