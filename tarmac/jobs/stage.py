@@ -56,7 +56,7 @@ split_ticket_flights = _landing("ticket_flights")
 
 def check_primary_keys(spark: SparkSession, root: str) -> DataFrame:
     """Keys occurring in more than one landing row of the same drop, per entity table."""
-    return audit.landing_key_duplicates(st.split_all(_stage(spark, root)))
+    return audit.landing_key_duplicates(st.split_all(ingest_stage(spark, root)))
 
 
 def check_column_types(spark: SparkSession, root: str) -> DataFrame:

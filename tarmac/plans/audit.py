@@ -16,6 +16,7 @@ from tarmac.functions.typing import (
 )
 from tarmac.operators.quality import duplicate_keys
 from tarmac.plans.stage import latest_uploads, parse_records
+from tarmac.sources.records import is_well_formed, parse_fields
 
 # Stage fields checked against the length of the normalised column they feed.
 STAGE_LENGTH_LIMITS = {
@@ -107,12 +108,13 @@ def drop_summary(drop_records: DataFrame) -> DataFrame:
         F.min("uploaded_at").alias("first_upload"),
         F.max("uploaded_at").alias("latest_upload"),
     )
-    good, bad = parse_records(latest_uploads(drop_records))
-    good_counts = good.groupBy("drop_name").agg(
-        F.count(F.lit(1)).alias("_good"), F.count_distinct("flight_id").alias("flights")
+    checked = latest_uploads(drop_records).withColumn("_ok", is_well_formed(F.col("record")))
+    # A malformed record parses as NULL and so names no flight.
+    parsed = parse_fields(checked.withColumn("record", F.when(F.col("_ok"), F.col("record"))))
+    counts = parsed.groupBy("drop_name").agg(
+        F.count(F.lit(1)).alias("records"), F.count_if(~F.col("_ok")).alias("malformed"), F.count_distinct("flight_id").alias("flights")
     )
-    bad_counts = bad.groupBy("drop_name").agg(F.count(F.lit(1)).alias("malformed"))
-    out = uploads.join(good_counts, "drop_name", "left").join(bad_counts, "drop_name", "left")
+    out = uploads.join(counts, "drop_name", "left")
     day = drop_date(F.col("drop_name"))
     deadline = F.to_timestamp(F.date_add(day, 1))
     return out.select(
@@ -121,7 +123,7 @@ def drop_summary(drop_records: DataFrame) -> DataFrame:
         "uploads",
         "first_upload",
         "latest_upload",
-        (F.coalesce(F.col("_good"), F.lit(0)) + F.coalesce(F.col("malformed"), F.lit(0))).cast("bigint").alias("records"),
+        F.coalesce(F.col("records"), F.lit(0)).cast("bigint").alias("records"),
         F.coalesce(F.col("malformed"), F.lit(0)).cast("bigint").alias("malformed"),
         F.coalesce(F.col("flights"), F.lit(0)).cast("bigint").alias("flights"),
         (F.col("first_upload") > deadline).alias("late"),

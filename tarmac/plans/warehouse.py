@@ -15,6 +15,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tarmac.functions.typing import drop_date
 from tarmac.operators.joins import lookup
 from tarmac.plans.normalise import batch_balance, load_normalised, rejected_rows
 from tarmac.plans.stage import ingest_stage, split_all
@@ -71,15 +72,22 @@ def stage_drops(drop_records: DataFrame, root: str) -> tuple[DataFrame, DataFram
     return write_table(stage, root, "stage"), write_table(bad, root, "malformed")
 
 
-def sequence_batches(stage: DataFrame, batch_cols: list[str], order_cols: list[str]) -> tuple[DataFrame, DataFrame]:
+def sequence_batches(
+    stage: DataFrame, batch_cols: list[str], order_cols: list[str], malformed: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame]:
     """Number the batches of a stage in application order.
 
-    Returns the stage with ``_seq`` and the batch list ``(_seq, drop_name)``.
+    Returns the stage with ``_seq`` and the batch list ``(_seq, drop_name)``,
+    which also has the batches that hold nothing but ``malformed`` records.
     There is one row per batch (a drop or an upload), so ranking them in a
     single window is bounded by the number of batches, not by the data.
     """
     extra = [c for c in order_cols if c not in batch_cols]
-    keys = stage.select(*batch_cols, *extra).distinct()
+    keys = stage.select(*batch_cols, *extra)
+    if malformed is not None:
+        dated = malformed.withColumn("drop_date", drop_date(F.col("drop_name")))
+        keys = keys.unionByName(dated.select(*batch_cols, *extra))
+    keys = keys.distinct()
     ranked = keys.withColumn(
         "_seq", (F.dense_rank().over(Window.orderBy(*order_cols, *batch_cols)) - 1).cast("bigint")
     )
@@ -108,12 +116,20 @@ def calendar_for(flights: DataFrame, stored: DataFrame | None = None) -> DataFra
     return days.select(F.date_format("date", "yyyyMMdd").cast("int").alias("id"), "date")
 
 
+def _raise_violations(rejects: DataFrame) -> None:
+    """Fail with the number of rejected rows per table and reason, if there are any."""
+    found = rejects.groupBy("table_name", "reason").count().orderBy("table_name", "reason").collect()
+    if found:
+        raise ValueError("rows that cannot be loaded: " + ", ".join(f"{r['count']} of {r.table_name} ({r.reason})" for r in found))
+
+
 def run_batches(
     stage: DataFrame,
     batches: DataFrame,
     root: str,
     state: dict[str, DataFrame] | None = None,
     trust_state: bool = True,
+    on_violation: str = "reject",
 ) -> WarehouseRun:
     """Apply every batch of ``stage`` (which carries ``_seq``) on top of ``state``.
 
@@ -123,8 +139,11 @@ def run_batches(
     ``trust_state`` says the state was written by these jobs (every stored
     key has its dimension member and fact row), which lets the dimension and
     fact steps touch only keys the batches store; pass ``False`` for a state
-    of other origin.
+    of other origin. With ``on_violation="fail"`` a landing row that doesn't fit
+    its table or lacks its parent ends the run before any table is written.
     """
+    if on_violation not in ("reject", "fail"):
+        raise ValueError(f"on_violation must be 'reject' or 'fail', not {on_violation!r}")
     spark = stage.sparkSession
     state = {k: v for k, v in (state or {}).items() if not v.isEmpty()}
     landing = split_all(stage)
@@ -134,6 +153,8 @@ def run_batches(
     for df in kept:
         df.persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        if on_violation == "fail":
+            _raise_violations(rejected_rows(load))
         written: dict[str, DataFrame] = {}
         with_seq = load.tables()
         for name in NORMALISED:
@@ -169,19 +190,19 @@ def run_batches(
     return WarehouseRun(root, written, appended, rejects, balance)
 
 
-def backfill(drop_records: DataFrame, root: str) -> WarehouseRun:
+def backfill(drop_records: DataFrame, root: str, on_violation: str = "reject") -> WarehouseRun:
     """Build the warehouse from every drop, applied in drop-date order, on an empty warehouse."""
-    stage, _ = stage_drops(drop_records, f"{root}/input")
-    staged, batches = sequence_batches(stage, ["drop_name"], ["drop_date"])
-    return run_batches(staged, batches, f"{root}/warehouse")
+    stage, malformed = stage_drops(drop_records, f"{root}/input")
+    staged, batches = sequence_batches(stage, ["drop_name"], ["drop_date"], malformed)
+    return run_batches(staged, batches, f"{root}/warehouse", on_violation=on_violation)
 
 
-def refresh(drop_records: DataFrame, state_root: str, root: str) -> WarehouseRun:
+def refresh(drop_records: DataFrame, state_root: str, root: str, on_violation: str = "reject") -> WarehouseRun:
     """Apply the drops in ``drop_records`` on top of the warehouse written at ``state_root``."""
-    spark = drop_records.sparkSession
-    stage, _ = stage_drops(drop_records, f"{root}/input")
-    staged, batches = sequence_batches(stage, ["drop_name"], ["drop_date"])
-    return run_batches(staged, batches, f"{root}/warehouse", read_warehouse(spark, state_root))
+    state = read_warehouse(drop_records.sparkSession, state_root)
+    stage, malformed = stage_drops(drop_records, f"{root}/input")
+    staged, batches = sequence_batches(stage, ["drop_name"], ["drop_date"], malformed)
+    return run_batches(staged, batches, f"{root}/warehouse", state, on_violation=on_violation)
 
 
 def split_latest_drop(drop_records: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -125,12 +125,13 @@ def apply_pending(spark: SparkSession, stage_path: str, root: str) -> int | None
     version = (current or 0) + 1
     out = f"{root}/v{version}"
     pending = staged.join(uploads, FILE, "left_semi")
-    wh.write_table(pending.where("malformed").select("drop_name", "uploaded_at", "file_name", "record_index", "record"), out, "malformed")
+    malformed = pending.where("malformed").select("drop_name", "uploaded_at", "file_name", "record_index", "record")
+    malformed = wh.write_table(malformed, out, "malformed")
     stage = pending.where(~F.col("malformed")).select(
         "drop_name", "uploaded_at", drop_date(F.col("drop_name")).alias("drop_date"), *EXTRACT_COLUMNS
     )
     stage = wh.write_table(stage, out, "stage")
-    seqd, batches = wh.sequence_batches(stage, ["drop_name", "uploaded_at"], ["uploaded_at"])
+    seqd, batches = wh.sequence_batches(stage, ["drop_name", "uploaded_at"], ["uploaded_at"], malformed)
     state = wh.read_warehouse(spark, f"{root}/v{current}") if current is not None else None
     wh.run_batches(seqd, batches, out, state)
     done = uploads if current is None else spark.read.parquet(f"{root}/v{current}/applied").unionByName(uploads)
@@ -177,6 +178,8 @@ def consumed_files(spark: SparkSession, inbox: str, archive_dir: str) -> DataFra
     out = listing(inbox, "inbox")
     try:
         out = out.unionByName(listing(archive_dir, "archived"))
-    except Exception:
-        pass
+    except AnalysisException as error:
+        # Nothing was archived yet.
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
     return out.where(~F.col("file_name").startswith("_") & ~F.col("file_name").startswith("."))

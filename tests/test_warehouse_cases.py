@@ -6,6 +6,7 @@ import datetime as dt
 import uuid
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from tarmac.plans import warehouse as wh
@@ -55,6 +56,23 @@ def test_rejects_carry_reasons(spark):
         assert r.landing_rows == r.rejected_rows + r.inserted_rows + r.updated_rows + r.skipped_rows
 
 
+def test_a_violation_can_fail_the_run(spark):
+    rows = [("03-01-2024.csv", _rec()), ("03-01-2024.csv", _rec(ticket="T2", fid="12.0"))]
+    folder = f"{checkpoint_root(spark)}/cases-{uuid.uuid4().hex[:8]}"
+    with pytest.raises(ValueError, match=r"1 of flights \(type\)"):
+        wh.backfill(_records(spark, rows), folder, on_violation="fail")
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        spark.read.parquet(f"{folder}/warehouse")
+    assert wh.backfill(_records(spark, rows[:1]), folder, on_violation="fail").tables["flights"].count() == 1
+
+
+def test_a_drop_of_malformed_records_has_zero_counts(spark):
+    run = _run(spark, [("03-01-2024.csv", "cut,off"), ("03-02-2024.csv", _rec())])
+    rows = {(r.drop_name, r.table_name): (r.landing_rows, r.inserted_rows) for r in run.balance.collect()}
+    assert len(rows) == 10
+    assert rows["03-01-2024.csv", "flights"] == (0, 0) and rows["03-02-2024.csv", "flights"] == (1, 1)
+
+
 def test_two_versions_of_a_flight_in_one_drop_fail(spark):
     rows = [("03-01-2024.csv", _rec()), ("03-01-2024.csv", _rec(ticket="T2", status="Delayed"))]
     with pytest.raises(Exception, match="two versions"):
