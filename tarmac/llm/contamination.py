@@ -2,8 +2,9 @@
 
 Texts become templates: numbers, units and names turn into typed placeholders. Windows
 of template words are matched by their hashes; at each alignment that they suggest the
-item and the document are compared word by word. An alignment counts if the values
-behind the placeholders correspond one to one, as when every "Anna" became "Tom".
+item and the document are compared word by word. Numbers and units may change freely.
+Names must correspond one to one, as when every "Anna" became "Tom", unless enough words
+agree as they are written.
 """
 
 from __future__ import annotations
@@ -83,14 +84,21 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     )
     compared = compared.withColumn("agree", agree).withColumn("share", F.size("agree") / F.size("item"))
     slots = F.filter("agree", lambda i: F.get("item", i).isin(NAME, NUMBER, UNIT))
-    filled = F.transform(slots, lambda i: F.struct(F.get("item_raw", i).alias("item"), F.get("raw", i + F.col("shift")).alias("doc")))
-    compared = compared.where(F.col("share") >= SHARE).withColumn("filled", F.array_distinct(filled))
-    one_to_one = (F.size(F.array_distinct("filled.item")) == F.size("filled")) & (
-        F.size(F.array_distinct("filled.doc")) == F.size("filled")
+    pair = lambda i: F.struct(F.get("item_raw", i).alias("item"), F.get("raw", i + F.col("shift")).alias("doc"))
+    names = F.filter("agree", lambda i: F.get("item", i) == NAME)
+    compared = compared.where(F.col("share") >= SHARE).withColumns(
+        {
+            "filled": F.array_distinct(F.transform(slots, pair)),
+            "names": F.array_distinct(F.transform(names, pair)),
+            "written": F.size(F.filter("agree", lambda i: pair(i)["item"] == pair(i)["doc"])) / F.size("item"),
+        }
+    )
+    one_to_one = (F.size(F.array_distinct("names.item")) == F.size("names")) & (
+        F.size(F.array_distinct("names.doc")) == F.size("names")
     )
     best = F.max(F.struct("share", (-F.col("shift")).alias("before"), F.size("filled").alias("slots"))).alias("best")
     return (
-        compared.where(one_to_one)
+        compared.where(one_to_one | (F.col("written") >= SHARE))
         .groupBy("doc_id", "item_id")
         .agg(best)
         .select("doc_id", "item_id", (-F.col("best.before")).alias("at"), "best.share", "best.slots")

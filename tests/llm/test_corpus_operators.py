@@ -137,6 +137,26 @@ def test_leaks_with_other_names_and_numbers(spark):
     assert {(r.doc_id, r.item_id) for r in contamination.find_leaks(docs, benchmark).collect()} == {(1, 1), (2, 1)}
 
 
+def leaked(spark, pairs):
+    """The numbers of the pairs of an item and a document in which the item is found in its document."""
+    docs = spark.createDataFrame([(i, doc) for i, (_, doc) in enumerate(pairs)], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(i, item) for i, (item, _) in enumerate(pairs)], "item_id long, text string")
+    return {r.doc_id for r in contamination.find_leaks(docs, benchmark).collect() if r.doc_id == r.item_id}
+
+
+def test_leaks_with_numbers_that_do_not_correspond(spark):
+    pairs = [
+        (
+            "on the way home we met Anna near the old mill and later that day Anna sold us three of her best hens",
+            "on the way home we met Anna near the old mill and later that day Lisa sold us three of her best hens",
+        ),
+        ("a farm has 2 dogs and 2 cats so how many animals live there", "a farm has 3 dogs and 5 cats so how many animals live there"),
+        ("a bus waits 1 hour here and then 2 hours at the port", "a bus waits 3 hours here and then 5 hours at the port"),
+        ("we saw Anna pay 5 to Tom and Anna pay 6 to Eva", "we saw Lisa pay 4 to Ben and Mary pay 7 to Ida"),
+    ]
+    assert leaked(spark, pairs) == {0, 1, 2}
+
+
 def test_model_beats_word_counts_on_held_out_texts(spark):
     """Two made-up languages, which the model's states can tell apart."""
     rows = [(i, " ".join(random.Random(i).choices([f"{'ab'[i % 2]}{n}" for n in range(60)], k=80))) for i in range(400)]
