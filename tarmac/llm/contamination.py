@@ -5,6 +5,9 @@ of template words are matched by their hashes; at each alignment that they sugge
 item and the document are compared word by word. Numbers and units may change freely.
 Names must correspond one to one, as when every "Anna" became "Tom", unless enough words
 agree as they are written.
+
+A capital letter at a sentence's start may belong to a name or not, so each text has two
+templates, one for either reading, and a window of either may match.
 """
 
 from __future__ import annotations
@@ -27,25 +30,33 @@ UNITS = (
 )
 
 
-def _words(text: Column) -> tuple[Column, Column]:
-    """A text's words as written and as a template, at the same places."""
+def _words(text: Column) -> tuple[Column, Column, Column]:
+    """A text's words at the same places: as written, as a template, and as one with names at sentence starts."""
     # 1,250.5km is a number and a unit.
     text = F.regexp_replace(F.coalesce(text, F.lit("")), r"(?<=\d)[.,](?=\d)|[\ue000-\ue002]", "")
     text = F.regexp_replace(text, r"(?<=\d)(?=\p{L})", " ")
-    # A capital letter after another word, not after a sentence's end.
-    template = F.regexp_replace(text, r"\p{Lu}(?<=[\p{L}\p{N},;] .)\p{Ll}+", NAME)
-    template = F.regexp_replace(F.lower(template), r"\p{N}+", NUMBER)
-    template = F.regexp_replace(template, rf"(?<={NUMBER} )(?:{'|'.join(UNITS.split())})(?!\p{{L}})", UNIT)
     gap = r"[^\p{L}\p{N}\ue000-\ue002]+"
-    split = [F.split(F.regexp_replace(x, f"^{gap}|{gap}$", ""), gap) for x in (F.lower(text), template)]
-    return split[0], split[1]
+
+    def split(text: Column) -> Column:
+        return F.split(F.regexp_replace(text, f"^{gap}|{gap}$", ""), gap)
+
+    def template(names: str) -> Column:
+        out = F.regexp_replace(F.lower(F.regexp_replace(text, names, NAME)), r"\p{N}+", NUMBER)
+        return split(F.regexp_replace(out, rf"(?<={NUMBER} )(?:{'|'.join(UNITS.split())})(?!\p{{L}})", UNIT))
+
+    # A capital letter after another word, not after a sentence's end; then any that starts a word.
+    return split(F.lower(text)), template(r"\p{Lu}(?<=[\p{L}\p{N},;] .)\p{Ll}+"), template(r"(?<!\p{L})\p{Lu}\p{Ll}+")
 
 
-def _windows(words: str, step: int) -> Column:
-    """``at`` and ``hash`` of the windows that start at every ``step``-th word."""
-    last = F.size(words) - WINDOW
+def _windows(texts: DataFrame, first: str, second: str, step: int) -> DataFrame:
+    """``at`` and ``hash`` of both templates' windows that start at every ``step``-th word, in place of the templates."""
+    last = F.size(first) - WINDOW
     starts = F.when(last >= 0, F.sequence(F.lit(0), F.floor(last / step).cast("int"))).otherwise(F.array().cast("array<int>"))
-    return F.transform(starts, lambda i: F.struct((i * step).alias("at"), F.xxhash64(F.slice(words, i * step + 1, WINDOW)).alias("hash")))
+    window = lambda words, i: F.xxhash64(F.slice(words, i * step + 1, WINDOW))
+    both = F.transform(starts, lambda i: F.struct((i * step).alias("at"), window(first, i).alias("_1"), window(second, i).alias("_2")))
+    keys = [name for name in texts.columns if name not in (first, second)]
+    hashes = F.when(F.col("_1") == F.col("_2"), F.array("_1")).otherwise(F.array("_1", "_2"))
+    return texts.select(*keys, F.inline(both)).select(*keys, "at", F.explode(hashes).alias("hash"))
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -56,17 +67,17 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     eight words, which ordinary prose may hold by chance. Repeated rows of either
     table give one result.
     """
-    raw, template = _words(F.col("text"))
-    items = benchmark.select("item_id", raw.alias("item_raw"), template.alias("item")).distinct()
+    raw, inner, template = _words(F.col("text"))
+    items = benchmark.select("item_id", raw.alias("item_raw"), inner.alias("item_inner"), template.alias("item")).distinct()
     items = items.where(F.size("item") >= LEAST_WORDS)
     folder = scratch_dir(docs.sparkSession, "leaks")
     # Written first, so that the planner knows its size and chooses the join by it.
-    items.select("item_id", F.inline(_windows("item", 1))).write.parquet(f"{folder}/windows")
+    _windows(items.select("item_id", "item_inner", "item"), "item_inner", "item", 1).write.parquet(f"{folder}/windows")
     windows = docs.sparkSession.read.parquet(f"{folder}/windows").withColumnRenamed("at", "item_at")
 
     text_id = F.xxhash64("text").alias("text_id")
-    cut = docs.where("text is not null").select("doc_id", text_id, template.alias("words"))
-    hits = cut.select("doc_id", "text_id", F.inline(_windows("words", STEP))).join(windows, "hash")
+    cut = docs.where("text is not null").select("doc_id", text_id, inner.alias("inner"), template.alias("words"))
+    hits = _windows(cut, "inner", "words", STEP).join(windows, "hash")
     places = hits.select("doc_id", "text_id", "item_id", (F.col("at") - F.col("item_at")).alias("shift")).distinct()
     places.write.parquet(f"{folder}/places")
     places = docs.sparkSession.read.parquet(f"{folder}/places")
@@ -77,16 +88,15 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     found = named.join(wanted, same_row).select("doc_id", raw.alias("raw"), template.alias("words"), "places")
     compared = found.select("doc_id", "raw", "words", F.inline("places")).join(items, "item_id")
 
-    inside = lambda i: (i + F.col("shift") >= 0) & (i + F.col("shift") < F.size("words"))
-    agree = F.filter(
-        F.sequence(F.lit(0), F.size("item") - 1),
-        lambda i: inside(i) & (F.get("item", i) == F.get("words", i + F.col("shift"))),
-    )
+    pair = lambda i: F.struct(F.get("item_raw", i).alias("item"), F.get("raw", i + F.col("shift")).alias("doc"))
+    same = lambda i: (F.get("item", i) == F.get("words", i + F.col("shift"))) | (pair(i)["item"] == pair(i)["doc"])
+    agree = F.filter(F.sequence(F.lit(0), F.size("item") - 1), same)
     compared = compared.withColumn("agree", agree).withColumn("share", F.size("agree") / F.size("item"))
     slots = F.filter("agree", lambda i: F.get("item", i).isin(NAME, NUMBER, UNIT))
-    pair = lambda i: F.struct(F.get("item_raw", i).alias("item"), F.get("raw", i + F.col("shift")).alias("doc"))
-    names = F.filter("agree", lambda i: F.get("item", i) == NAME)
-    compared = compared.where(F.col("share") >= SHARE).withColumns(
+    # A word at a sentence's start is known as a name if it is one elsewhere in the item.
+    known = F.filter("item_raw", lambda _, i: F.get("item_inner", i) == NAME)
+    names = F.filter("agree", lambda i: F.array_contains("known", F.get("item_raw", i)))
+    compared = compared.where(F.col("share") >= SHARE).withColumn("known", known).withColumns(
         {
             "filled": F.array_distinct(F.transform(slots, pair)),
             "names": F.array_distinct(F.transform(names, pair)),

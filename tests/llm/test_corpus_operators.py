@@ -157,6 +157,18 @@ def test_leaks_with_numbers_that_do_not_correspond(spark):
     assert leaked(spark, pairs) == {0, 1, 2}
 
 
+def test_leaks_with_other_names_at_sentence_starts(spark):
+    pairs = [
+        (
+            "Anna has 12 apples. Anna gives 5 to Tom. Anna eats 3 of them. How many are left?",
+            "Maria has 9 apples. Maria gives 2 to Ben. Maria eats 4 of them. How many are left?",
+        ),
+        ("What is the sum of 12 and 30?", "Tell me what is the sum of 15 and 41?"),
+        ("So Anna pays 5 to Tom. Anna pays 6 to Eva.", "So Lisa pays 4 to Ben. Mary pays 7 to Ida."),
+    ]
+    assert leaked(spark, pairs) == {0, 1}
+
+
 def test_model_beats_word_counts_on_held_out_texts(spark):
     """Two made-up languages, which the model's states can tell apart."""
     rows = [(i, " ".join(random.Random(i).choices([f"{'ab'[i % 2]}{n}" for n in range(60)], k=80))) for i in range(400)]
