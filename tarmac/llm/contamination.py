@@ -1,8 +1,8 @@
 """Benchmark items that leaked into documents, re-parameterised ones included.
 
 Texts become templates: numbers, units and names turn into typed placeholders. Windows
-of template words are matched by their hashes; at each alignment that they suggest the
-item and the document are compared word by word. Numbers and units may change freely.
+of template words are matched by their hashes; around the places that they suggest the
+item and the document are aligned word by word, past inserted and missing words. Numbers and units may change freely.
 Names must correspond one to one, as when every "Anna" became "Tom", unless enough words
 agree as they are written.
 
@@ -23,6 +23,8 @@ WINDOW, STEP = 6, 3
 LEAST_WORDS = WINDOW + STEP - 1
 #: Share of an item's template words that must agree with the document.
 SHARE = 0.6
+#: Shifts tried on each side of a matched window's, and agreeing words that a change of shift must gain.
+NEAR, JUMP = 2, 2
 NAME, NUMBER, UNIT = "\ue000", "\ue001", "\ue002"
 UNITS = (
     "mm cm m km ml l g kg t s h min am pm percent euros? dollars? pounds? cents? meters? metres? kilometers? kilometres? "
@@ -59,6 +61,36 @@ def _windows(texts: DataFrame, first: str, second: str, step: int) -> DataFrame:
     return texts.select(*keys, F.inline(both)).select(*keys, "at", F.explode(hashes).alias("hash"))
 
 
+def _aligned() -> Column:
+    """The document's word for each word of the item, or -1, on the best path through ``shifts``."""
+
+    def step(paths: Column, i: Column) -> Column:
+        def extend(path: Column, best: Column, shift: Column) -> Column:
+            jump = F.struct((best["score"] - JUMP).alias("score"), best["written"].alias("written"), best["path"].alias("path"))
+            came, at = F.greatest(path, jump), i + shift
+            written = F.coalesce(F.get("item_raw", i) == F.get("raw", at), F.lit(False))
+            agrees = written | F.coalesce(F.get("item", i) == F.get("words", at), F.lit(False))
+            return F.struct(
+                (came["score"] + agrees.cast("int")).alias("score"),
+                (came["written"] + written.cast("int")).alias("written"),
+                F.concat(came["path"], F.array(F.when(agrees, at).otherwise(-1))).alias("path"),
+            )
+
+        # The best path so far is taken once for all shifts.
+        best = F.array(F.array_max(paths))
+        return F.get(F.transform(best, lambda b: F.transform(paths, lambda path, k: extend(path, b, F.get("shifts", k)))), F.lit(0))
+
+    empty = F.struct(F.lit(0).alias("score"), F.lit(0).alias("written"), F.array().cast("array<int>").alias("path"))
+    start = F.transform("shifts", lambda _: empty)
+    return F.aggregate(F.sequence(F.lit(0), F.size("item") - 1), start, step, F.array_max)["path"]
+
+
+def _name(raw: str, inner: str, at: Column) -> Column:
+    """The word at a place with the names beside it: one name may have several words."""
+    beside = F.filter(F.array(at - 1, at + 1), lambda i: F.get(inner, i) == NAME)
+    return F.transform(F.concat(F.array(at), beside), lambda i: F.get(raw, i))
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``doc_id``, ``item_id``, first word ``at``, agreeing ``share`` and filled ``slots`` of every leaked item.
 
@@ -72,41 +104,52 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     items = items.where(F.size("item") >= LEAST_WORDS)
     folder = scratch_dir(docs.sparkSession, "leaks")
     # Written first, so that the planner knows its size and chooses the join by it.
-    _windows(items.select("item_id", "item_inner", "item"), "item_inner", "item", 1).write.parquet(f"{folder}/windows")
+    _windows(items.select("item_id", F.size("item").alias("length"), "item_inner", "item"), "item_inner", "item", 1).write.parquet(f"{folder}/windows")
     windows = docs.sparkSession.read.parquet(f"{folder}/windows").withColumnRenamed("at", "item_at")
 
     text_id = F.xxhash64("text").alias("text_id")
     cut = docs.where("text is not null").select("doc_id", text_id, inner.alias("inner"), template.alias("words"))
     hits = _windows(cut, "inner", "words", STEP).join(windows, "hash")
-    places = hits.select("doc_id", "text_id", "item_id", (F.col("at") - F.col("item_at")).alias("shift")).distinct()
+    places = hits.select("doc_id", "text_id", "item_id", "length", (F.col("at") - F.col("item_at")).alias("shift")).distinct()
     places.write.parquet(f"{folder}/places")
     places = docs.sparkSession.read.parquet(f"{folder}/places")
 
     named = docs.where("text is not null").select(F.col("doc_id").alias("of_doc"), text_id.alias("of_text"), "text")
     same_row = F.col("doc_id").eqNullSafe(F.col("of_doc")) & (F.col("text_id") == F.col("of_text"))
-    wanted = places.groupBy("doc_id", "text_id").agg(F.collect_set(F.struct("item_id", "shift")).alias("places"))
-    found = named.join(wanted, same_row).select("doc_id", raw.alias("raw"), template.alias("words"), "places")
-    compared = found.select("doc_id", "raw", "words", F.inline("places")).join(items, "item_id")
-
-    pair = lambda i: F.struct(F.get("item_raw", i).alias("item"), F.get("raw", i + F.col("shift")).alias("doc"))
-    same = lambda i: (F.get("item", i) == F.get("words", i + F.col("shift"))) | (pair(i)["item"] == pair(i)["doc"])
-    agree = F.filter(F.sequence(F.lit(0), F.size("item") - 1), same)
-    compared = compared.withColumn("agree", agree).withColumn("share", F.size("agree") / F.size("item"))
-    slots = F.filter("agree", lambda i: F.get("item", i).isin(NAME, NUMBER, UNIT))
+    # Spans of two item lengths overlap by one, so shifts up to an item's length apart share a span.
+    span = F.floor(F.col("shift") / F.col("length"))
+    spans = places.withColumn("span", F.explode(F.array(span - 1, span))).groupBy("doc_id", "text_id", "item_id", "length", "span")
+    near = F.flatten(F.transform(F.collect_set("shift"), lambda s: F.sequence(s - NEAR, s + NEAR)))
+    spans = spans.agg(F.array_sort(F.array_distinct(near)).alias("shifts"))
+    wanted = spans.groupBy("doc_id", "text_id").agg(F.collect_set(F.struct("item_id", "shifts")).alias("places"))
+    found = named.join(wanted, same_row).select("doc_id", raw.alias("raw"), inner.alias("inner"), template.alias("words"), "places")
+    compared = found.select("doc_id", "raw", "inner", "words", F.inline("places")).join(items, "item_id")
+
+    pairs = F.filter(F.transform(_aligned(), lambda at, i: F.struct(i.alias("i"), at.alias("at"))), lambda pair: pair["at"] >= 0)
+    compared = compared.withColumn("pairs", pairs).withColumn("share", F.size("pairs") / F.size("item"))
+    as_written = lambda pair: F.struct(F.get("item_raw", pair["i"]).alias("item"), F.get("raw", pair["at"]).alias("doc"))
+    slots = F.filter("pairs", lambda pair: F.get("item", pair["i"]).isin(NAME, NUMBER, UNIT))
     # A word at a sentence's start is known as a name if it is one elsewhere in the item.
     known = F.filter("item_raw", lambda _, i: F.get("item_inner", i) == NAME)
-    names = F.filter("agree", lambda i: F.array_contains("known", F.get("item_raw", i)))
+    names = F.filter("pairs", lambda pair: F.array_contains("known", F.get("item_raw", pair["i"])))
+    both = lambda pair: F.struct(
+        as_written(pair).alias("word"),
+        _name("item_raw", "item_inner", pair["i"]).alias("item"),
+        _name("raw", "inner", pair["at"]).alias("doc"),
+    )
     compared = compared.where(F.col("share") >= SHARE).withColumn("known", known).withColumns(
         {
-            "filled": F.array_distinct(F.transform(slots, pair)),
-            "names": F.array_distinct(F.transform(names, pair)),
-            "written": F.size(F.filter("agree", lambda i: pair(i)["item"] == pair(i)["doc"])) / F.size("item"),
+            "filled": F.array_distinct(F.transform(slots, as_written)),
+            "names": F.array_distinct(F.transform(names, both)),
+            "written": F.size(F.filter("pairs", lambda pair: as_written(pair)["item"] == as_written(pair)["doc"])) / F.size("item"),
         }
     )
-    one_to_one = (F.size(F.array_distinct("names.item")) == F.size("names")) & (
-        F.size(F.array_distinct("names.doc")) == F.size("names")
+    clash = lambda a, b: ((a["word"]["item"] == b["word"]["item"]) & ~F.arrays_overlap(a["doc"], b["doc"])) | (
+        (a["word"]["doc"] == b["word"]["doc"]) & ~F.arrays_overlap(a["item"], b["item"])
     )
-    best = F.max(F.struct("share", (-F.col("shift")).alias("before"), F.size("filled").alias("slots"))).alias("best")
+    one_to_one = ~F.exists("names", lambda a: F.exists("names", lambda b: clash(a, b)))
+    first = F.get("pairs", F.lit(0))
+    best = F.max(F.struct("share", (first["i"] - first["at"]).alias("before"), F.size("filled").alias("slots"))).alias("best")
     return (
         compared.where(one_to_one | (F.col("written") >= SHARE))
         .groupBy("doc_id", "item_id")

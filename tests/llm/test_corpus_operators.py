@@ -169,6 +169,21 @@ def test_leaks_with_other_names_at_sentence_starts(spark):
     assert leaked(spark, pairs) == {0, 1}
 
 
+def test_leaks_with_inserted_and_missing_words(spark):
+    text = "a farmer walks to the market with seven brown hens and sells most of them before noon while rain falls on the roofs"
+    split = text.split()
+    named = "Tom has 12 apples and gives 5 away, then Tom walks home and eats 3 of them with Tom"
+    pairs = [
+        (text, " ".join(["once", *split[:11], "really", *split[11:]])),
+        (text, " ".join(["once", *split[:11], *split[12:]])),
+        (" ".join(split[:12]), " ".join([*split[:7], "big", *split[7:12]])),
+        (named, named.replace("Tom", "Ann Lee")),
+        (named.replace("Tom", "Ann Lee"), named),
+        (text, " ".join([*split[:7], *words(8, 100).split(), *split[15:]])),
+    ]
+    assert leaked(spark, pairs) == {0, 1, 2, 3, 4}
+
+
 def test_model_beats_word_counts_on_held_out_texts(spark):
     """Two made-up languages, which the model's states can tell apart."""
     rows = [(i, " ".join(random.Random(i).choices([f"{'ab'[i % 2]}{n}" for n in range(60)], k=80))) for i in range(400)]
