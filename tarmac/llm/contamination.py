@@ -17,10 +17,8 @@ from pyspark.sql import functions as F
 
 from tarmac.session import scratch_dir
 
-#: Template words in a window, and how far a document's windows lie apart.
-WINDOW, STEP = 6, 3
-#: An item's least words: fewer need not hold a whole window of the document.
-LEAST_WORDS = WINDOW + STEP - 1
+#: Template words in a window, and the least words of an item.
+WINDOW = 6
 #: Share of an item's template words that must agree with the document.
 SHARE = 0.6
 #: Shifts tried on each side of a matched window's, and agreeing words that a change of shift must gain.
@@ -50,12 +48,12 @@ def _words(text: Column) -> tuple[Column, Column, Column]:
     return split(F.lower(text)), template(r"\p{Lu}(?<=[\p{L}\p{N},;] .)\p{Ll}+"), template(r"(?<!\p{L})\p{Lu}\p{Ll}+")
 
 
-def _windows(texts: DataFrame, first: str, second: str, step: int) -> DataFrame:
-    """``at`` and ``hash`` of both templates' windows that start at every ``step``-th word, in place of the templates."""
+def _windows(texts: DataFrame, first: str, second: str) -> DataFrame:
+    """``at`` and ``hash`` of both templates' windows, in place of the templates."""
     last = F.size(first) - WINDOW
-    starts = F.when(last >= 0, F.sequence(F.lit(0), F.floor(last / step).cast("int"))).otherwise(F.array().cast("array<int>"))
-    window = lambda words, i: F.xxhash64(F.slice(words, i * step + 1, WINDOW))
-    both = F.transform(starts, lambda i: F.struct((i * step).alias("at"), window(first, i).alias("_1"), window(second, i).alias("_2")))
+    starts = F.when(last >= 0, F.sequence(F.lit(0), last)).otherwise(F.array().cast("array<int>"))
+    window = lambda words, i: F.xxhash64(F.slice(words, i + 1, WINDOW))
+    both = F.transform(starts, lambda i: F.struct(i.alias("at"), window(first, i).alias("_1"), window(second, i).alias("_2")))
     keys = [name for name in texts.columns if name not in (first, second)]
     hashes = F.when(F.col("_1") == F.col("_2"), F.array("_1")).otherwise(F.array("_1", "_2"))
     return texts.select(*keys, F.inline(both)).select(*keys, "at", F.explode(hashes).alias("hash"))
@@ -96,20 +94,20 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     ``at`` is the place in the document, from 0, where the best alignment puts the
     item's start. Null or empty texts match nothing, nor do items of fewer than
-    eight words, which ordinary prose may hold by chance. Repeated rows of either
+    six words, which ordinary prose may hold by chance. Repeated rows of either
     table give one result.
     """
     raw, inner, template = _words(F.col("text"))
     items = benchmark.select("item_id", raw.alias("item_raw"), inner.alias("item_inner"), template.alias("item")).distinct()
-    items = items.where(F.size("item") >= LEAST_WORDS)
+    items = items.where(F.size("item") >= WINDOW)
     folder = scratch_dir(docs.sparkSession, "leaks")
     # Written first, so that the planner knows its size and chooses the join by it.
-    _windows(items.select("item_id", F.size("item").alias("length"), "item_inner", "item"), "item_inner", "item", 1).write.parquet(f"{folder}/windows")
+    _windows(items.select("item_id", F.size("item").alias("length"), "item_inner", "item"), "item_inner", "item").write.parquet(f"{folder}/windows")
     windows = docs.sparkSession.read.parquet(f"{folder}/windows").withColumnRenamed("at", "item_at")
 
     text_id = F.xxhash64("text").alias("text_id")
     cut = docs.where("text is not null").select("doc_id", text_id, inner.alias("inner"), template.alias("words"))
-    hits = _windows(cut, "inner", "words", STEP).join(windows, "hash")
+    hits = _windows(cut, "inner", "words").join(windows, "hash")
     places = hits.select("doc_id", "text_id", "item_id", "length", (F.col("at") - F.col("item_at")).alias("shift")).distinct()
     places.write.parquet(f"{folder}/places")
     places = docs.sparkSession.read.parquet(f"{folder}/places")

@@ -184,6 +184,12 @@ def test_leaks_with_inserted_and_missing_words(spark):
     assert leaked(spark, pairs) == {0, 1, 2, 3, 4}
 
 
+def test_short_leaks_at_any_place(spark):
+    item, copy = "which large river flows past the old stone bridge here", "which large river flows past the new stone bridge here"
+    pairs = [(item, f"{'so ' * n}{copy}") for n in range(3)] + [("who built the old stone bridge", f"{'so ' * n}who built the old stone bridge") for n in range(3)]
+    assert leaked(spark, pairs) == set(range(6))
+
+
 def test_model_beats_word_counts_on_held_out_texts(spark):
     """Two made-up languages, which the model's states can tell apart."""
     rows = [(i, " ".join(random.Random(i).choices([f"{'ab'[i % 2]}{n}" for n in range(60)], k=80))) for i in range(400)]
