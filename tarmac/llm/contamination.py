@@ -38,11 +38,11 @@ def _words(text: Column) -> tuple[Column, Column, Column]:
     gap = r"[^\p{L}\p{N}\ue000-\ue002]+"
 
     def split(text: Column) -> Column:
-        return F.split(F.regexp_replace(text, f"^{gap}|{gap}$", ""), gap)
+        return F.array_remove(F.split(text, gap), "")
 
     def template(names: str) -> Column:
         out = F.regexp_replace(F.lower(F.regexp_replace(text, names, NAME)), r"\p{N}+", NUMBER)
-        return split(F.regexp_replace(out, rf"(?<={NUMBER} )(?:{'|'.join(UNITS.split())})(?!\p{{L}})", UNIT))
+        return split(F.regexp_replace(out, rf"{NUMBER} (?:{'|'.join(UNITS.split())})(?!\p{{L}})", f"{NUMBER} {UNIT}"))
 
     # A capital letter after another word, not after a sentence's end; then any that starts a word.
     return split(F.lower(text)), template(r"\p{Lu}(?<=[\p{L}\p{N},;] .)\p{Ll}+"), template(r"(?<!\p{L})\p{Lu}\p{Ll}+")
