@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.llm import contamination, hidden_markov, html_text, line_quality, near_duplicates, pieces, repeats, token_counts, top_k, toxicity
+from tarmac.llm import contamination, hidden_markov, html_text, jaccard_join, line_quality, near_duplicates, pieces, repeats, token_counts, top_k, toxicity
 from tarmac.llm.labels import fold, labelled_texts
 
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -64,6 +64,11 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     return near_duplicates.near_duplicates(_table(spark, folder, "documents"), percent=85, words=5)
 
 
+def similar_document_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents linked by at least 80 % of their five-word shingles, found by an exact join."""
+    return jaccard_join.similar_groups(_table(spark, folder, "documents"), percent=80, words=5)
+
+
 def _held_out(scores: DataFrame, folds: int, held: int, cut: float) -> DataFrame:
     return scores.select(
         "doc_id", (fold("doc_id", folds) == held).alias("held_out"), "score", (F.col("score") >= cut).cast("int").alias("predicted")
