@@ -55,7 +55,8 @@ def size_bands(percent: int) -> tuple[np.ndarray, list[int], list[int]]:
     """
     least, largest, segments = [1], [], []
     while least[-1] < 2**40:
-        largest.append(least[-1] * 100 // percent)
+        # As wide as two steps of similar sizes: half of the sets then have no partner below.
+        largest.append(least[-1] * 100 // percent * 100 // percent)
         apart = most_apart(largest[-1], largest[-1] * 100 // percent, percent)
         # An eighth more than needed, so that small segments can be left out.
         segments.append(apart + apart // 8 + 1)
@@ -73,7 +74,8 @@ def signature(shingles: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarra
     least, largest, segments = size_bands(percent)
     own = int(least.searchsorted(n, side="right")) - 1
     keys, roles = [], []
-    for band in (own, own - 1) if own else (own,):
+    below = own > 0 and largest[own - 1] * 100 >= n * percent
+    for band in (own, own - 1) if below else (own,):
         # Shingles are sorted by their hash, so a segment's stand together.
         of = (((shingles >> _HALF) * np.uint64(segments[band])) >> _HALF).astype(np.int64)
         sizes = np.bincount(of, minlength=segments[band])
@@ -106,11 +108,6 @@ def signature(shingles: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarra
     return np.concatenate(keys).view(np.int64), np.concatenate(roles).astype(np.int8)
 
 
-def _node(shingles: np.ndarray) -> int | None:
-    """A number that equal sets share; none for the empty set."""
-    return xxhash.xxh3_64_intdigest(shingles.tobytes()) - 2**63 if len(shingles) else None
-
-
 def _sketch(shingles: np.ndarray) -> np.ndarray:
     """For every bit whether an odd number of shingles falls on it."""
     odd = np.bincount((shingles & np.uint64(SKETCH_BITS - 1)).astype(np.int64), minlength=SKETCH_BITS) & 1
@@ -118,7 +115,7 @@ def _sketch(shingles: np.ndarray) -> np.ndarray:
 
 
 def signatures(docs: DataFrame, percent: int, words: int) -> DataFrame:
-    """``doc_id``, ``n_shingles``, ``node`` (equal for equal sets, null without words), ``bits``, ``keys`` and ``roles``."""
+    """``doc_id``, ``n_shingles``, ``set_id`` (equal for equal sets, null without words), ``bits``, ``keys`` and ``roles``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
@@ -128,28 +125,28 @@ def signatures(docs: DataFrame, percent: int, words: int) -> DataFrame:
                 made = [signature(s, percent) if len(s) else (None, None) for s in sets]
                 columns = [
                     pa.array([len(s) for s in sets], pa.int64()),
-                    pa.array([_node(s) for s in sets], pa.int64()),
+                    pa.array([xxhash.xxh128_digest(s.tobytes()) if len(s) else None for s in sets], pa.binary()),
                     pa.array([_sketch(s) if len(s) else None for s in sets], pa.list_(pa.int64())),
                     pa.array([keys for keys, _ in made], pa.list_(pa.int64())),
                     pa.array([roles for _, roles in made], pa.list_(pa.int8())),
                 ]
-                yield pa.RecordBatch.from_arrays([batch.column(0), *columns], ["doc_id", "n_shingles", "node", "bits", "keys", "roles"])
+                yield pa.RecordBatch.from_arrays([batch.column(0), *columns], ["doc_id", "n_shingles", "set_id", "bits", "keys", "roles"])
 
-    schema = "doc_id long, n_shingles long, node long, bits array<long>, keys array<long>, roles array<byte>"
+    schema = "doc_id long, n_shingles long, set_id binary, bits array<long>, keys array<long>, roles array<byte>"
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, schema)
 
 
-def _full_sets(docs: DataFrame, words: int) -> DataFrame:
+def _full_sets(texts: DataFrame, words: int) -> DataFrame:
     """``node`` and ``shingles`` of texts with words."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for at in range(0, len(whole), 500):
-                sets = [shingle_set(text, words) for text in whole.column(0).slice(at, 500).to_pylist()]
-                columns = [pa.array([_node(s) for s in sets], pa.int64()), pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))]
-                yield pa.RecordBatch.from_arrays(columns, ["node", "shingles"])
+                batch = whole.slice(at, 500)
+                sets = [shingle_set(text, words).view(np.int64) for text in batch.column(1).to_pylist()]
+                yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.list_(pa.int64()))], ["node", "shingles"])
 
-    return docs.select("text").mapInArrow(run, "node long, shingles array<long>")
+    return texts.select("node", "text").mapInArrow(run, "node long, shingles array<long>")
 
 
 def _near_enough(percent: int) -> Column:
@@ -164,8 +161,8 @@ def similar_groups(docs: DataFrame, percent: int = 80, words: int = 5) -> DataFr
     Documents are linked if their sets of ``words``-word shingles have at least
     ``percent`` hundredths of their union in common; a shorter text is one shingle.
     ``component_id`` is the smallest ``doc_id`` reachable over links. Null and empty
-    texts are linked with nothing. Every row counts by its own text, also where rows
-    share a ``doc_id`` or have none.
+    texts are linked with nothing. Rows with the same ``doc_id`` are one document; a row
+    without one is linked with nothing and has no component.
     """
     spark = docs.sparkSession
     ship_package(spark)
@@ -177,17 +174,19 @@ def similar_groups(docs: DataFrame, percent: int = 80, words: int = 5) -> DataFr
         return spark.read.parquet(f"{folder}/{name}")
 
     rows = stored(signatures(docs, percent, words), "signatures")
-    # A missing doc_id stands last.
-    some_id = F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1)).alias("id")
-    first = F.min(F.struct(some_id, F.col("n_shingles").alias("n"), "bits", "keys", "roles")).alias("first")
-    nodes = rows.where("node is not null").groupBy("node").agg(first).select("node", "first.*")
-    spread = nodes.select("node", F.explode(F.arrays_zip("keys", "roles")).alias("at")).select("node", "at.keys", "at.roles")
-    spread = spread.toDF("node", "key", "role")
+    # The smallest doc_id stands for its set.
+    nodes = rows.where("set_id is not null and doc_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("node"))
+    first = rows.join(nodes.withColumnRenamed("node", "doc_id"), ["set_id", "doc_id"], "left_semi")
+    spread = first.select(F.col("doc_id").alias("node"), F.explode(F.arrays_zip("keys", "roles")).alias("at")).select("at.*", "node")
+    # Dealt once for both uses, as these are most of the rows that move.
+    spread = spread.toDF("key", "role", "node").repartition("key")
     used = spread.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high"), F.bit_or("role").alias("roles"))
     used = used.where(f"low < high and roles = {INDEXED + PROBED}").select("key")
     members = stored(spread.join(used, "key", "left_semi"), "members")
-    shared = stored(nodes.select("node", "id", "n", "bits").join(members, "node", "left_semi"), "shared")
-    full = stored(_full_sets(docs.select(some_id, "text").join(shared, "id", "left_semi"), words), "sets")
+    met = members.select("node").distinct()
+    shared = stored(first.select(F.col("doc_id").alias("node"), F.col("n_shingles").alias("n"), "bits").join(met, "node", "left_semi"), "shared")
+    texts = docs.select(F.col("doc_id").cast("long").alias("node"), "text").where(F.col("text").rlike(r"[^\x20\x09-\x0D]"))
+    full = stored(_full_sets(texts.join(shared, "node", "left_semi"), words), "sets")
 
     def confirm(pairs: DataFrame) -> DataFrame:
         """Those of the pairs ``a``, ``b`` of nodes that are linked."""
@@ -219,7 +218,6 @@ def similar_groups(docs: DataFrame, percent: int = 80, words: int = 5) -> DataFr
             labelled = members.join(found, "node", "left").withColumn("label", F.coalesce("component", "node")).drop("component")
             split = labelled.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
             apart = stored(labelled.join(split.select("key"), "key", "left_semi"), f"apart-{turn}")
-    group = nodes.select("node", "id").join(found, "node", "left").select("node", "id", F.coalesce("component", "node").alias("component"))
-    smallest = group.groupBy("component").agg(F.min("id").alias("smallest"))
-    of_node = group.join(smallest, "component").select("node", F.when(F.col("smallest") < 2**63 - 1, F.col("smallest")).alias("smallest"))
-    return rows.join(of_node, "node", "left").select("doc_id", "n_shingles", F.coalesce("smallest", "doc_id").alias("component_id"))
+    groups = nodes.join(found, "node", "left").select("set_id", F.coalesce("component", "node").alias("of_set"))
+    component = F.when(F.col("doc_id").isNotNull(), F.coalesce("of_set", "doc_id")).alias("component_id")
+    return rows.select("doc_id", "n_shingles", "set_id").join(groups, "set_id", "left").select("doc_id", "n_shingles", component)
