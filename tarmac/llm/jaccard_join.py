@@ -21,7 +21,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarmac.llm.near_duplicates import components
@@ -176,13 +176,15 @@ def similar_groups(docs: DataFrame, percent: int = 80, words: int = 5) -> DataFr
     rows = stored(signatures(docs, percent, words), "signatures")
     # The smallest doc_id stands for its set.
     nodes = rows.where("set_id is not null and doc_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("node"))
+    nodes = stored(nodes, "nodes")
     first = rows.join(nodes.withColumnRenamed("node", "doc_id"), ["set_id", "doc_id"], "left_semi")
     spread = first.select(F.col("doc_id").alias("node"), F.explode(F.arrays_zip("keys", "roles")).alias("at")).select("at.*", "node")
-    # Dealt once for both uses, as these are most of the rows that move.
-    spread = spread.toDF("key", "role", "node").repartition("key")
-    used = spread.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high"), F.bit_or("role").alias("roles"))
-    used = used.where(f"low < high and roles = {INDEXED + PROBED}").select("key")
-    members = stored(spread.join(used, "key", "left_semi"), "members")
+    # These are most of the rows that move, so they are dealt by key only once.
+    same = Window.partitionBy("key")
+    found = spread.toDF("key", "role", "node").select(
+        "*", F.min("node").over(same).alias("low"), F.max("node").over(same).alias("high"), F.bit_or("role").over(same).alias("all")
+    )
+    members = stored(found.where(f"low < high and all = {INDEXED + PROBED}").select("key", "role", "node"), "members")
     met = members.select("node").distinct()
     shared = stored(first.select(F.col("doc_id").alias("node"), F.col("n_shingles").alias("n"), "bits").join(met, "node", "left_semi"), "shared")
     texts = docs.select(F.col("doc_id").cast("long").alias("node"), "text").where(F.col("text").rlike(r"[^\x20\x09-\x0D]"))
