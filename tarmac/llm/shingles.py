@@ -6,7 +6,7 @@ import numpy as np
 import xxhash
 
 #: Words a process keeps hashed before it starts afresh.
-CACHE_SIZE = 1_000_000
+CACHE_SIZE = 200_000
 _RANDOM = np.random.RandomState(20_231)
 _WEIGHTS = _RANDOM.randint(1, 2**63, 64).astype(np.uint64) * np.uint64(2) + np.uint64(1)
 
