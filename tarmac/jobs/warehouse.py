@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tarmac.operators.merge import delete_where
 from tarmac.operators.quality import singleton_keys
+from tarmac.plans import appending
 from tarmac.plans import warehouse as wh
 from tarmac.plans.normalise import merge_insert_only, type_airports
 from tarmac.plans.stage import split_airports
@@ -112,6 +113,23 @@ def refresh_warehouse(spark: SparkSession, root: str) -> DataFrame:
     return run.appended
 
 
+def append_drops(spark: SparkSession, root: str) -> DataFrame:
+    """Load every drop into an appending warehouse; per drop and table, rows before and after and older files changed.
+
+    The history is loaded first and the latest drop on top of it, as on any later day.
+    """
+    earlier, latest = wh.split_latest_drop(_records(spark, root))
+    base = scratch_dir(spark, "append")
+    appending.append_drops(earlier, f"{base}/warehouse")
+    before = wh.write_table(appending.data_files(spark, f"{base}/warehouse"), base, "files_before")
+    last = appending.append_drops(latest, f"{base}/warehouse").agg(F.max("load")).first()[0]
+    gone = before.join(appending.data_files(spark, f"{base}/warehouse"), before.columns, "left_anti")
+    gone = gone.groupBy("table_name").agg(F.count(F.lit(1)).alias("changed")).withColumn("load", F.lit(last).cast("long"))
+    history = appending.load_history(spark, f"{base}/warehouse").join(gone, ["load", "table_name"], "left")
+    changed = F.coalesce("changed", F.lit(0).cast("long")).alias("files_changed")
+    return history.select("drop_name", "table_name", "rows_before", "rows_after", changed)
+
+
 def replay_is_noop(spark: SparkSession, root: str) -> DataFrame:
     """Apply the latest drop again to the finished warehouse; per table, whether anything changed."""
     records = _records(spark, root)
