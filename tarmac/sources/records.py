@@ -33,7 +33,6 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
     "mode": "PERMISSIVE",
 }
-_TEXT_DDL = ", ".join(f"{name} string" for name in EXTRACT_COLUMNS)
 
 
 def is_well_formed(record: Column) -> Column:
@@ -41,18 +40,18 @@ def is_well_formed(record: Column) -> Column:
     return F.coalesce(record.rlike(WELL_FORMED_PATTERN), F.lit(False))
 
 
-def parse_fields(df: DataFrame, record_col: str = "record") -> DataFrame:
-    """Replace ``record_col`` by the 21 text fields of the record.
+def parse_fields(df: DataFrame, record_col: str = "record", columns: list[str] = EXTRACT_COLUMNS) -> DataFrame:
+    """Replace ``record_col`` by the text fields of the record, by default the extract's 21.
 
     Fields keep their text unchanged (no trimming); an empty field becomes NULL.
     Call it on well-formed records only.
     """
-    parsed = F.from_csv(F.col(record_col), _TEXT_DDL, CSV_OPTIONS).alias("_fields")
+    parsed = F.from_csv(F.col(record_col), ", ".join(f"{name} string" for name in columns), CSV_OPTIONS).alias("_fields")
     others = [c for c in df.columns if c != record_col]
     out = df.select(*others, parsed)
     return out.select(
         *others,
-        *[F.nullif(F.col(f"_fields.{name}"), F.lit("")).alias(name) for name in EXTRACT_COLUMNS],
+        *[F.nullif(F.col(f"_fields.{name}"), F.lit("")).alias(name) for name in columns],
     )
 
 
