@@ -14,6 +14,7 @@ from tarmac.plans import warehouse as wh
 from tarmac.plans.normalise import merge_insert_only, type_airports
 from tarmac.plans.stage import split_airports
 from tarmac.plans.star import current_fact
+from tarmac.plans.strict import load_strictly
 from tarmac.schemas import WAREHOUSE_TABLES
 from tarmac.session import scratch_dir, prepare_session
 from tarmac.sources.tables import read_source
@@ -130,6 +131,18 @@ def append_drops(spark: SparkSession, root: str) -> DataFrame:
     return history.select("drop_name", "table_name", "rows_before", "rows_after", changed)
 
 
+def withdraw_drop(spark: SparkSession, root: str, drop_name: str = "01-01-2024.csv") -> DataFrame:
+    """The fact after one faulty drop was taken back out of the finished warehouse."""
+    full = built_warehouse(spark, root)
+    run = wh.withdraw_drop(full.root.rsplit("/", 1)[0], drop_name, scratch_dir(spark, "withdraw"), spark)
+    return (run or full).tables["fact_flights"]
+
+
+def load_drops_strict(spark: SparkSession, root: str) -> DataFrame:
+    """Load the drops all or nothing per table; per drop and table, whether it loaded and its rows after it."""
+    return load_strictly(_records(spark, root), scratch_dir(spark, "strict")).loads
+
+
 def replay_is_noop(spark: SparkSession, root: str) -> DataFrame:
     """Apply the latest drop again to the finished warehouse; per table, whether anything changed."""
     records = _records(spark, root)

@@ -45,6 +45,19 @@ def extend_dimension(
     return added if dim is None else dim.select(*cols).unionByName(added)
 
 
+def keep_ids(name: str, rebuilt: DataFrame, given: DataFrame) -> DataFrame:
+    """A rebuilt dimension whose members have the ids that ``given`` holds for them.
+
+    Members without one get ids above all given before, in the order of their new ids.
+    """
+    _, key, id_col, attrs = DIMENSIONS.get(name, (None, "fare_conditions", "id", []))
+    known = given.select(key, F.col(id_col).alias("_given"))
+    matched = rebuilt.join(known, key, "left")
+    fresh = assign_surrogate_ids(matched.where(F.col("_given").isNull()), [id_col], "_given", _max_id(given, id_col))
+    both = matched.where(F.col("_given").isNotNull()).unionByName(fresh.select(*matched.columns))
+    return both.select(F.col("_given").alias(id_col), key, *attrs)
+
+
 def tariff_members(ticket_flight: DataFrame) -> DataFrame:
     """Distinct fare classes of the normalised segments, with the batch that first stored each."""
     return ticket_flight.groupBy("fare_conditions").agg(F.min("_first_seq").alias("_first_seq"))

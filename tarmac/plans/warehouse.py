@@ -19,7 +19,7 @@ from tarmac.functions.typing import drop_date
 from tarmac.operators.joins import lookup
 from tarmac.plans.normalise import batch_balance, load_normalised, rejected_rows
 from tarmac.plans.stage import ingest_stage, split_all
-from tarmac.plans.star import appended_fact, extend_dimensions
+from tarmac.plans.star import appended_fact, extend_dimensions, keep_ids
 from tarmac.schemas import FACT_COLUMNS, WAREHOUSE_SCHEMAS, WAREHOUSE_TABLES
 
 NORMALISED = ["passenger", "airport", "aircraft", "flights", "ticket_flight"]
@@ -130,6 +130,7 @@ def run_batches(
     state: dict[str, DataFrame] | None = None,
     trust_state: bool = True,
     on_violation: str = "reject",
+    given_ids: dict[str, DataFrame] | None = None,
 ) -> WarehouseRun:
     """Apply every batch of ``stage`` (which carries ``_seq``) on top of ``state``.
 
@@ -141,6 +142,7 @@ def run_batches(
     fact steps touch only keys the batches store; pass ``False`` for a state
     of other origin. With ``on_violation="fail"`` a landing row that doesn't fit
     its table or lacks its parent ends the run before any table is written.
+    ``given_ids`` are dimensions whose members keep their ids in a rebuilt warehouse.
     """
     if on_violation not in ("reject", "fail"):
         raise ValueError(f"on_violation must be 'reject' or 'fail', not {on_violation!r}")
@@ -163,7 +165,8 @@ def run_batches(
 
         dims = extend_dimensions(with_seq, {k: state[k] for k in DIMENSION_TABLES if k in state}, trust_state)
         for name in DIMENSION_TABLES:
-            written[name] = write_table(dims[name], root, name)
+            dim = keep_ids(name, dims[name], given_ids[name]) if given_ids else dims[name]
+            written[name] = write_table(dim, root, name)
         # Every version counts: a day stays even if a later drop moves its flight.
         times = ["scheduled_departure", "actual_departure", "scheduled_arrival", "actual_arrival"]
         versions = load.flight_versions.select(*times).unionByName(written["flights"].select(*times))
@@ -205,6 +208,25 @@ def refresh(drop_records: DataFrame, state_root: str, root: str, on_violation: s
     return run_batches(staged, batches, f"{root}/warehouse", state, on_violation=on_violation)
 
 
+def withdraw_drop(built_root: str, drop_name: str, root: str, spark: SparkSession) -> WarehouseRun | None:
+    """Rebuild the warehouse that ``backfill`` wrote under ``built_root`` as if a drop had never been delivered.
+
+    Every table is settled anew from the stored stage of the other drops: rows that
+    only the drop gave go, and where it gave the first or latest values the next drop's
+    take their place. Dimension members keep their ids; members that only now appear get
+    ids above all given before. Returns None, and writes nothing, if there is no such drop.
+    """
+    stage, malformed = (spark.read.parquet(table_path(f"{built_root}/input", name)) for name in ("stage", "malformed"))
+    gone = F.col("drop_name") == F.lit(drop_name)
+    if stage.where(gone).isEmpty() and malformed.where(gone).isEmpty():
+        return None
+    stage = write_table(stage.where(~gone), f"{root}/input", "stage")
+    malformed = write_table(malformed.where(~gone), f"{root}/input", "malformed")
+    staged, batches = sequence_batches(stage, ["drop_name"], ["drop_date"], malformed)
+    before = read_warehouse(spark, f"{built_root}/warehouse")
+    return run_batches(staged, batches, f"{root}/warehouse", given_ids=before)
+
+
 def split_latest_drop(drop_records: DataFrame) -> tuple[DataFrame, DataFrame]:
     """``(earlier, latest)``: records of all drops but the latest by name date, and of the latest."""
     from tarmac.plans.stage import latest_drop_name
