@@ -31,11 +31,12 @@ from tarmac.session import checkpoint_root, scratch_dir
 
 #: Sets up to this size also index their segments with one shingle missing.
 SMALL_SET = 100
-#: Cost of probing a segment by its number of shingles: a row each, and more for what many sets have in common.
-_COSTS = np.array([1_000.0, 16.0, *(1 + 1 / size for size in range(2, 32))])
+#: Cost of probing an empty segment, which many sets have in common; others cost a row a shingle.
+_EMPTY = 1_000.0
 #: Turns in which the sets of every key are compared with one centre only.
 STAR_ROUNDS = 2
-INDEXED, PROBED = 1, 2
+#: What a key is for; probes of the size band below are marked.
+INDEXED, PROBED, BELOW = 1, 2, 4
 #: Bits of the sketch that bounds the difference of two sets.
 SKETCH_BITS = 1_024
 _SEGMENT, _BAND = np.uint64(0x9E3779B97F4A7C15), 0xC2B2AE3D27D4EB4F
@@ -68,12 +69,12 @@ def _key(sums: np.ndarray, numbers: np.ndarray, band: int) -> np.ndarray:
     return mix(sums + (numbers + 1).astype(np.uint64) * _SEGMENT + np.uint64(band * _BAND % 2**64))
 
 
-def signature(shingles: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """Keys of a set and what each is for: to be found by others, to find others, or both."""
+def signature(shingles: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray, list[int]]:
+    """Keys of a set, what each is for, and how many probes it can spare in its own size band and the one below."""
     n = len(shingles)
     least, largest, segments = size_bands(percent)
     own = int(least.searchsorted(n, side="right")) - 1
-    keys, roles = [], []
+    keys, roles, spare = [], [], [0, 0]
     below = own > 0 and largest[own - 1] * 100 >= n * percent
     for band in (own, own - 1) if below else (own,):
         # Shingles are sorted by their hash, so a segment's stand together.
@@ -84,28 +85,26 @@ def signature(shingles: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarra
         sums[filled] = np.add.reduceat(shingles, sizes.cumsum()[filled] - sizes[filled])
         # Partners are no larger than the set itself.
         need = most_apart(min(n, largest[band]), n, percent) + 1
-        cost, small = _COSTS[np.minimum(sizes, len(_COSTS) - 1)], largest[band] <= SMALL_SET
-        if small:
-            cost = np.concatenate([cost, np.where(sizes > 2, sizes, np.inf)])
-        chosen = cost.argsort(kind="stable")[:need]
-        once, twice = chosen[chosen < len(sizes)], chosen[chosen >= len(sizes)] - len(sizes)
-        if band == own:
-            keys.append(_key(sums, np.arange(len(sizes)), band))
-            role = np.full(len(sizes), INDEXED)
-            role[once] += PROBED
-            roles.append(role)
-        else:
-            keys.append(_key(sums[once], once, band))
-            roles.append(np.full(len(once), PROBED))
+        small = largest[band] <= SMALL_SET
+        probe, twice = sizes > 0, np.zeros(len(sizes), bool)
+        spare[own - band] = max(0, len(filled) - need)
+        if len(filled) < need:
+            # Segments of several shingles count twice where these are indexed, then empty ones help out.
+            more = np.concatenate([np.where(small & (sizes > 2), sizes, np.inf), np.where(sizes == 0, _EMPTY, np.inf)])
+            chosen = more.argsort(kind="stable")[: need - len(filled)]
+            twice[chosen[chosen < len(sizes)]] = True
+            probe[chosen[chosen >= len(sizes)] - len(sizes)] = True
+        marked = PROBED if band == own else PROBED | BELOW
+        sent = np.arange(len(sizes)) if band == own else probe.nonzero()[0]
+        keys.append(_key(sums[sent], sent, band))
+        roles.append(np.where(probe[sent], marked, 0) | (INDEXED if band == own else 0))
         # One shingle missing in turn, of small sets' segments and of those that count twice.
-        lacking = [(sizes > 3, INDEXED)] if small and band == own else []
-        if len(twice):
-            lacking.append((np.isin(np.arange(len(sizes)), twice), PROBED))
-        for which, role in lacking:
-            taken = which[of]
-            keys.append(_key(sums[of[taken]] - shingles[taken], of[taken], band))
-            roles.append(np.full(taken.sum(), role))
-    return np.concatenate(keys).view(np.int64), np.concatenate(roles).astype(np.int8)
+        for which, role in ((sizes > 3) & (small and band == own), INDEXED), (twice, marked):
+            if which.any():
+                taken = which[of]
+                keys.append(_key(sums[of[taken]] - shingles[taken], of[taken], band))
+                roles.append(np.full(taken.sum(), role))
+    return np.concatenate(keys).view(np.int64), np.concatenate(roles).astype(np.int8), spare
 
 
 def _sketch(shingles: np.ndarray) -> np.ndarray:
@@ -115,24 +114,25 @@ def _sketch(shingles: np.ndarray) -> np.ndarray:
 
 
 def signatures(docs: DataFrame, percent: int, words: int) -> DataFrame:
-    """``doc_id``, ``n_shingles``, ``set_id`` (equal for equal sets, null without words), ``bits``, ``keys`` and ``roles``."""
+    """``doc_id``, ``n_shingles``, ``set_id`` (equal for equal sets, null without words), ``bits``, ``keys``, ``roles`` and ``spare``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for at in range(0, len(whole), 500):
                 batch = whole.slice(at, 500)
                 sets = [shingle_set(text, words) for text in batch.column(1).to_pylist()]
-                made = [signature(s, percent) if len(s) else (None, None) for s in sets]
+                made = [signature(s, percent) if len(s) else (None, None, None) for s in sets]
                 columns = [
                     pa.array([len(s) for s in sets], pa.int64()),
                     pa.array([xxhash.xxh128_digest(s.tobytes()) if len(s) else None for s in sets], pa.binary()),
                     pa.array([_sketch(s) if len(s) else None for s in sets], pa.list_(pa.int64())),
-                    pa.array([keys for keys, _ in made], pa.list_(pa.int64())),
-                    pa.array([roles for _, roles in made], pa.list_(pa.int8())),
+                    pa.array([keys for keys, _, _ in made], pa.list_(pa.int64())),
+                    pa.array([roles for _, roles, _ in made], pa.list_(pa.int8())),
+                    pa.array([spare for _, _, spare in made], pa.list_(pa.int64())),
                 ]
-                yield pa.RecordBatch.from_arrays([batch.column(0), *columns], ["doc_id", "n_shingles", "set_id", "bits", "keys", "roles"])
+                yield pa.RecordBatch.from_arrays([batch.column(0), *columns], ["doc_id", "n_shingles", "set_id", "bits", "keys", "roles", "spare"])
 
-    schema = "doc_id long, n_shingles long, set_id binary, bits array<long>, keys array<long>, roles array<byte>"
+    schema = "doc_id long, n_shingles long, set_id binary, bits array<long>, keys array<long>, roles array<byte>, spare array<long>"
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, schema)
 
 
@@ -150,9 +150,9 @@ def _full_sets(texts: DataFrame, words: int) -> DataFrame:
 
 
 def _near_enough(percent: int) -> Column:
-    """The sketches of ``a`` and ``b`` differ in no more bits than similar sets differ in shingles."""
-    bits = sum((F.bit_count(F.col("a_bits")[i].bitwiseXOR(F.col("b_bits")[i])) for i in range(SKETCH_BITS // 64)), F.lit(0))
-    return bits * (100 + percent) <= (F.col("a_n") + F.col("b_n")) * (100 - percent)
+    """The sketches of ``x`` and ``y`` differ in no more bits than similar sets differ in shingles."""
+    bits = sum((F.bit_count(F.col("x.bits")[i].bitwiseXOR(F.col("y.bits")[i])) for i in range(SKETCH_BITS // 64)), F.lit(0))
+    return bits * (100 + percent) <= (F.col("x.n") + F.col("y.n")) * (100 - percent)
 
 
 def similar_groups(docs: DataFrame, percent: int = 80, words: int = 5) -> DataFrame:
@@ -182,9 +182,18 @@ def similar_groups(docs: DataFrame, percent: int = 80, words: int = 5) -> DataFr
     # These are most of the rows that move, so they are dealt by key only once.
     same = Window.partitionBy("key")
     found = spread.toDF("key", "role", "node").select(
-        "*", F.min("node").over(same).alias("low"), F.max("node").over(same).alias("high"), F.bit_or("role").over(same).alias("all")
+        "*", F.min("node").over(same).alias("low"), F.max("node").over(same).alias("high"), F.count(F.lit(1)).over(same).alias("cost")
     )
-    members = stored(found.where(f"low < high and all = {INDEXED + PROBED}").select("key", "role", "node"), "members")
+    met = stored(found.where("low < high").select("key", "role", "node", "cost"), "met")
+    # A set spares its most frequent keys; those that no other set has cost nothing and count as probed.
+    is_probe, is_below = F.col("role").bitwiseAND(PROBED) > 0, F.col("role").bitwiseAND(BELOW) > 0
+    dearest = Window.partitionBy("node", is_probe, is_below).orderBy(F.desc("cost"), "key")
+    ranked = met.withColumn("place", F.row_number().over(dearest)).join(first.select(F.col("doc_id").alias("node"), "spare"), "node")
+    probed = is_probe & (F.col("place") > F.when(is_below, F.col("spare")[1]).otherwise(F.col("spare")[0]))
+    settled = ranked.select("key", "node", probed.alias("probed"), (F.col("role").bitwiseAND(INDEXED) > 0).alias("indexed")).where("probed or indexed")
+    settled = stored(settled, "settled")
+    used = settled.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high"), F.max("probed").alias("probed"))
+    members = stored(settled.join(used.where("low < high and probed").select("key"), "key", "left_semi"), "members")
     met = members.select("node").distinct()
     shared = stored(first.select(F.col("doc_id").alias("node"), F.col("n_shingles").alias("n"), "bits").join(met, "node", "left_semi"), "shared")
     texts = docs.select(F.col("doc_id").cast("long").alias("node"), "text").where(F.col("text").rlike(r"[^\x20\x09-\x0D]"))
@@ -192,27 +201,27 @@ def similar_groups(docs: DataFrame, percent: int = 80, words: int = 5) -> DataFr
 
     def confirm(pairs: DataFrame) -> DataFrame:
         """Those of the pairs ``a``, ``b`` of nodes that are linked."""
-        for side in ("a", "b"):
-            marks = shared.select(F.col("node").alias(side), F.col("n").alias(f"{side}_n"), F.col("bits").alias(f"{side}_bits"))
-            pairs = pairs.join(marks, side)
-        near = pairs.where(_near_enough(percent)).select("a", "b")
         a = full.select(F.col("node").alias("a"), F.col("shingles").alias("s"))
         b = full.select(F.col("node").alias("b"), F.col("shingles").alias("t"))
         common = F.size(F.array_intersect("s", "t"))
         alike = 100 * common >= percent * (F.size("s") + F.size("t") - common)
-        return near.join(a, "a").join(b, "b").where(alike).select("a", "b")
+        return pairs.join(a, "a").join(b, "b").where(alike).select("a", "b")
+
+    def across(x: DataFrame, y: DataFrame) -> DataFrame:
+        """Possible pairs of two components with the same key."""
+        apart = (F.col("x.key") == F.col("y.key")) & (F.col("x.label") != F.col("y.label"))
+        pairs = x.alias("x").join(y.alias("y"), apart & _near_enough(percent))
+        return pairs.select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b"))
 
     links, found, apart = None, None, members.withColumn("label", F.col("node"))
     for turn in range(STAR_ROUNDS + 1):
+        marked = apart.join(shared, "node")
         if turn < STAR_ROUNDS:
             # Another centre for every key and turn.
-            centre = F.min_by(F.struct("node", "label"), F.xxhash64("node", F.lit(turn))).alias("centre")
-            met = apart.join(apart.groupBy("key").agg(centre), "key").where("label != centre.label")
-            pairs = met.select(F.least("node", "centre.node").alias("a"), F.greatest("node", "centre.node").alias("b"))
+            centre = F.min_by(F.struct("node", "label", "n", "bits"), F.xxhash64("node", F.lit(turn))).alias("centre")
+            pairs = across(marked.groupBy("key").agg(centre).select("key", "centre.*"), marked)
         else:
-            x, y = apart.where(F.col("role").bitwiseAND(PROBED) > 0).alias("x"), apart.where(F.col("role").bitwiseAND(INDEXED) > 0).alias("y")
-            met = x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.label") != F.col("y.label")))
-            pairs = met.select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b"))
+            pairs = across(marked.where("probed"), marked.where("indexed"))
         new = stored(confirm(pairs.distinct()), f"links-{turn}")
         links = new if links is None else links.union(new)
         found = components(links)

@@ -74,7 +74,7 @@ def test_similar_sets_share_a_key(percent):
         cut = int(rng.integers(0, len(more) + 1))
         found = [jaccard_join.signature(np.unique(np.concatenate([common, part])), percent) for part in (more[:cut], more[cut:])]
         (index_a, probe_a), (index_b, probe_b) = [
-            [set(keys[roles & role > 0].tolist()) for role in (jaccard_join.INDEXED, jaccard_join.PROBED)] for keys, roles in found
+            [set(keys[roles & role > 0].tolist()) for role in (jaccard_join.INDEXED, jaccard_join.PROBED)] for keys, roles, _ in found
         ]
         assert index_a & probe_b or index_b & probe_a
 
