@@ -184,7 +184,7 @@ def similar_groups(docs: DataFrame, percent: int = 80, words: int = 5) -> DataFr
     found = spread.toDF("key", "role", "node").select(
         "*", F.min("node").over(same).alias("low"), F.max("node").over(same).alias("high"), F.count(F.lit(1)).over(same).alias("cost")
     )
-    met = stored(found.where("low < high").select("key", "role", "node", "cost"), "met")
+    met = found.where("low < high").select("key", "role", "node", "cost")
     # A set spares its most frequent keys; those that no other set has cost nothing and count as probed.
     is_probe, is_below = F.col("role").bitwiseAND(PROBED) > 0, F.col("role").bitwiseAND(BELOW) > 0
     dearest = Window.partitionBy("node", is_probe, is_below).orderBy(F.desc("cost"), "key")
