@@ -7,5 +7,5 @@ SELECT f.departure_airport, f.arrival_airport, strftime(f.scheduled_departure, '
 FROM flights f
 LEFT JOIN booked b ON f.flight_id = b.flight_id
 LEFT JOIN cap c ON f.aircraft_code = c.aircraft_code
-WHERE f.status <> 'Cancelled'
+WHERE f.status IS DISTINCT FROM 'Cancelled'
 GROUP BY 1, 2, 3

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tarmac.plans import audit
+from tarmac.plans import audit, bookings
 from tarmac.plans import stage as st
 from tarmac.plans.warehouse import write_table
 from tarmac.session import scratch_dir, prepare_session
@@ -114,3 +114,8 @@ __all__ = [
 def late_drop_rollbacks(spark: SparkSession, root: str) -> DataFrame:
     """Flights whose state by upload arrival differs from their state by drop date."""
     return audit.late_drop_rollbacks(_records(spark, root))
+
+
+def booking_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Tickets added, removed or repriced on each flight from drop to drop."""
+    return bookings.booking_changes(ingest_stage(spark, root))

@@ -11,6 +11,7 @@ from tarmac.operators.merge import delete_where
 from tarmac.operators.quality import singleton_keys
 from tarmac.plans import appending
 from tarmac.plans import warehouse as wh
+from tarmac.plans.cascade import StillReferenced, delete_airport
 from tarmac.plans.normalise import merge_insert_only, type_airports
 from tarmac.plans.stage import split_airports
 from tarmac.plans.star import current_fact
@@ -258,3 +259,26 @@ def star_delay_by_aircraft(spark: SparkSession, root: str) -> DataFrame:
     from tarmac.plans.star_reports import delay_by_aircraft
 
     return delay_by_aircraft(_star(spark, root))
+
+
+def booking_mart(spark: SparkSession, root: str) -> DataFrame:
+    """The star as one written flat table for analysts, one row per booked segment."""
+    from tarmac.plans.star_reports import booking_mart as flat
+
+    return wh.write_table(flat(_star(spark, root)), scratch_dir(spark, "mart"), "booking_mart")
+
+
+def delete_airport_cascade(spark: SparkSession, root: str, code: str | None = None) -> DataFrame:
+    """Delete an airport with all that depends on it; the removed rows.
+
+    By default it is the one that the flight with the smallest id leaves from. It is deleted
+    alone where nothing depends on it.
+    """
+    tables = built_warehouse(spark, root).tables
+    if code is None:
+        code = tables["flights"].agg(F.min_by("departure_airport", "flight_id")).first()[0]
+    base = scratch_dir(spark, "cascade")
+    try:
+        return delete_airport(tables, code, base)[1]
+    except StillReferenced:
+        return delete_airport(tables, code, base, cascade=True)[1]

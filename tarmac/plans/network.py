@@ -22,7 +22,7 @@ def _cut(df: DataFrame) -> DataFrame:
 
 def flight_edges(flights: DataFrame, skip_cancelled: bool = True) -> DataFrame:
     """Distinct directed edges ``(src, dst)`` between airports that flights connect."""
-    df = flights.where(F.col("status") != F.lit(CANCELLED)) if skip_cancelled else flights
+    df = flights.where(~F.col("status").eqNullSafe(CANCELLED)) if skip_cancelled else flights
     return df.select(F.col("departure_airport").alias("src"), F.col("arrival_airport").alias("dst")).distinct()
 
 
@@ -101,7 +101,7 @@ def airport_hub_rank(
     ).where(F.col("node").isNotNull()).distinct()
     nodes = _cut(nodes)
     n = nodes.count()
-    live = flights.where(F.col("status") != F.lit(CANCELLED))
+    live = flights.where(~F.col("status").eqNullSafe(CANCELLED))
     weights = live.groupBy(F.col("departure_airport").alias("src"), F.col("arrival_airport").alias("dst")).agg(
         F.count(F.lit(1)).alias("w")
     )

@@ -119,25 +119,23 @@ def type_flights(landing: DataFrame) -> DataFrame:
     )
 
 
+def segment_fits() -> Column:
+    """Whether a landing segment fits the types and lengths of the normalised segment table."""
+    limits = [(c, LIMITS[c]) for c in ("ticket_no", "passenger_id", "fare_conditions")]
+    return _fits(limits) & parse_int64(F.col("flight_id")).isNotNull() & parse_amount(F.col("amount")).isNotNull()
+
+
 def type_ticket_flights(landing: DataFrame) -> DataFrame:
-    limits = [
-        ("ticket_no", LIMITS["ticket_no"]),
-        ("passenger_id", LIMITS["passenger_id"]),
-        ("fare_conditions", LIMITS["fare_conditions"]),
-    ]
-    fid = parse_int64(F.col("flight_id"))
-    amount = parse_amount(F.col("amount"))
-    bad = ~_fits(limits) | fid.isNull() | amount.isNull()
     return landing.select(
         "_seq",
         "drop_name",
         _row_text(LANDING_COLUMNS["ticket_flights"]),
-        F.when(bad, F.lit("type")).alias("_reason"),
+        F.when(~segment_fits(), F.lit("type")).alias("_reason"),
         stored_text(F.col("ticket_no"), LIMITS["ticket_no"]).alias("ticket_no"),
-        fid.alias("flight_id"),
+        parse_int64(F.col("flight_id")).alias("flight_id"),
         stored_text(F.col("passenger_id"), LIMITS["passenger_id"]).alias("passenger_id"),
         stored_text(F.col("fare_conditions"), LIMITS["fare_conditions"]).alias("fare_conditions"),
-        amount.alias("amount"),
+        parse_amount(F.col("amount")).alias("amount"),
     )
 
 

@@ -27,7 +27,7 @@ def revenue_by_fare_month(ticket_flights: DataFrame, flights: DataFrame) -> Data
     per_flight = ticket_flights.groupBy("flight_id", "fare_conditions").agg(
         F.count(F.lit(1)).alias("_n"), F.sum("amount").alias("_sum")
     )
-    live = flights.where(F.col("status") != F.lit(CANCELLED)).select("flight_id", _month("scheduled_departure").alias("month"))
+    live = flights.where(~F.col("status").eqNullSafe(CANCELLED)).select("flight_id", _month("scheduled_departure").alias("month"))
     joined = per_flight.join(live, "flight_id", "inner")
     out = joined.groupBy("month", "fare_conditions").agg(
         F.sum("_n").cast("bigint").alias("segments"), F.sum("_sum").cast("decimal(20,2)").alias("revenue")
@@ -203,7 +203,7 @@ def route_load_factor_by_month(flights: DataFrame, ticket_flights: DataFrame, se
     """
     booked = ticket_flights.groupBy("flight_id").agg(F.count(F.lit(1)).alias("_booked"))
     cap = seat_counts(seats).select(F.col("aircraft_code").alias("_ac"), F.col("seats_cnt").alias("_seats"))
-    live = flights.where(F.col("status") != F.lit(CANCELLED))
+    live = flights.where(~F.col("status").eqNullSafe(CANCELLED))
     df = live.select("flight_id", "departure_airport", "arrival_airport", "aircraft_code", _month("scheduled_departure").alias("month"))
     df = df.join(booked, "flight_id", "left")
     df = lookup(df, cap, F.col("aircraft_code") == F.col("_ac"))

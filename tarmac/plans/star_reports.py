@@ -83,3 +83,28 @@ def delay_by_aircraft(star: dict[str, DataFrame]) -> DataFrame:
         F.avg(F.col("delay_arrival").cast("double")).alias("avg_delay_arrival"),
         F.avg(late).alias("late_share"),
     )
+
+
+def booking_mart(star: dict[str, DataFrame]) -> DataFrame:
+    """The fact with every surrogate key replaced by the values of the member it points to.
+
+    Each fact row gives one row. A key that is NULL or has no member gives NULLs.
+    """
+    days = star["dim_calendar"]
+    df = star["fact_flights"].join(star["dim_passengers"].select(F.col("id").alias("pass_id"), "passenger_id", "passenger_name"), "pass_id", "left")
+    for side in ("departure", "arrival"):
+        day = days.select(F.col("id").alias(f"date_{side}_id"), F.col("date").alias(f"{side}_date"))
+        port = star["dim_airports"].select(
+            F.col("airport_id").alias(f"{side}_airport_id"),
+            F.col("airport_code").alias(f"{side}_code"),
+            F.col("airport_name").alias(f"{side}_airport"),
+            F.col("city").alias(f"{side}_city"),
+        )
+        df = lookup(lookup(df, day, f"date_{side}_id"), port, f"{side}_airport_id")
+    df = lookup(df, star["dim_aircrafts"].select("aircraft_id", "aircraft_code", "model"), "aircraft_id")
+    df = lookup(df, star["dim_tariff"].select(F.col("id").alias("tariff"), "fare_conditions"), "tariff")
+    ends = [f"{side}_{value}" for side in ("departure", "arrival") for value in ("code", "airport", "city")]
+    return df.select(
+        "ticket_no", "flight_id", "flight_no", "passenger_id", "passenger_name", "departure_date", "arrival_date", *ends,
+        "aircraft_code", "model", "fare_conditions", "delay_departure", "delay_arrival", "price",
+    )
