@@ -47,20 +47,20 @@ _BLOCKS = frozenset(
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _FURNITURE_TAGS = frozenset("nav footer aside form head menu dialog".split())
-_FURNITURE_ROLES = re.compile(
-    r"\brole\s*=\s*[\"']?(navigation|banner|contentinfo|complementary|search|dialog|alert|menu)"
-    r"|\baria-hidden\s*=\s*[\"']?true|\bdisplay\s*:\s*none|(?<![\w-])hidden(?=\s|$|=)",
-    re.I,
+_FURNITURE_ROLES = frozenset("navigation banner contentinfo complementary search dialog alert menu".split())
+_ATTRIBUTES = re.compile(r"([^\s=\"'/>]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+)))?")
+#: Words that name page furniture in a class or id, alone or beside words of layout: "ad", "top-menu", "related-posts".
+_FURNITURE_WORDS = frozenset(
+    "ad ads advert adverts advertisement advertisements advertising banner sponsor sponsored promo cookie cookies consent gdpr "
+    "notice notices popup modal overlay newsletter subscribe signup nav navbar navigation menu breadcrumb breadcrumbs pagination "
+    "pager sidebar widget widgets related recommended share sharing social comment comments disqus respond replies footer "
+    "masthead login search toolbar".split()
 )
-_NAMES = re.compile(r"(?<![\w-])(?:class|id)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
-_FURNITURE_NAMES = re.compile(
-    r"(?:^|[\s_-])(ads?|adverts?|advertisements?|advertising|banner|sponsor(?:ed)?|promo|cookies?|consent|gdpr|notices?|popup"
-    r"|modal|overlay|newsletter|subscribe|signup|nav|navbar|navigation|menu|breadcrumbs?|pagination|pager|sidebar|widgets?"
-    r"|related|recommended|share|sharing|social|comments?|disqus|respond|replies|footer|masthead|login|search|toolbar)(?=$|[\s_-])",
-    re.I,
+_LAYOUT_WORDS = frozenset(
+    "top bottom left right main site page global primary secondary header area bar block body box button buttons container content "
+    "form group icons inner item items links list message outer panel post posts articles row section slot unit wrap wrapper".split()
 )
-_PAGE_HEADER = re.compile(r"(?:^|[\s_-])header(?=$|[\s_-])", re.I)
-_ARTICLE = re.compile(r"\brole\s*=\s*[\"']?main\b|\bitemprop\s*=\s*[\"']?articleBody\b", re.I)
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
 
 @dataclass
@@ -69,18 +69,42 @@ class Block:
     linked: int
     furniture: bool
     article: bool
-    item: bool
 
 
-def _is_furniture(tag: str, attributes: str, in_article: bool) -> bool:
+def _attributes(source: str) -> dict[str, str]:
+    """A tag's attributes by lower-case name; the first of a name counts, one without a value is empty."""
+    found: dict[str, str] = {}
+    for name, *values in _ATTRIBUTES.findall(source):
+        found.setdefault(name.lower(), "".join(values))
+    return found
+
+
+def _names(attributes: dict[str, str], wanted: frozenset[str]) -> bool:
+    """Whether a class or the id consists of wanted words, and words of layout at most."""
+    names = (attributes.get("class", "") + " " + attributes.get("id", "")).lower().split()
+    parts = ({part for part in re.split(r"[-_]+", name) if part and not part.isdigit()} for name in names)
+    return any(words & wanted and words <= wanted | _LAYOUT_WORDS for words in parts)
+
+
+def _is_furniture(tag: str, attributes: dict[str, str], in_article: bool) -> bool:
     if tag in _FURNITURE_TAGS or tag == "header" and not in_article:
         return True
     if not attributes or tag in ("html", "body", "article", "main"):
         return False
-    if _FURNITURE_ROLES.search(attributes):
+    hidden = "hidden" in attributes or attributes.get("aria-hidden", "").lower() == "true"
+    if hidden or "display:none" in "".join(attributes.get("style", "").lower().split()):
+        return True
+    if attributes.get("role", "").lower() in _FURNITURE_ROLES:
         return True
-    names = " ".join(filter(None, (name for found in _NAMES.findall(attributes) for name in found)))
-    return bool(names and (_FURNITURE_NAMES.search(names) or not in_article and _PAGE_HEADER.search(names)))
+    # A heading's id is often made from its words, so it says nothing.
+    if tag in _HEADINGS:
+        return False
+    return _names(attributes, _FURNITURE_WORDS) or not in_article and _names(attributes, frozenset(["header"]))
+
+
+def _is_article(tag: str, attributes: dict[str, str]) -> bool:
+    marked = attributes.get("role", "").lower() == "main" or attributes.get("itemprop", "").lower() == "articlebody"
+    return marked or tag in ("article", "main")
 
 
 def blocks_of(page: str) -> list[Block]:
@@ -96,8 +120,7 @@ def blocks_of(page: str) -> list[Block]:
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
             _, furniture, article = stack[-1]
-            item = any(tag == "li" for tag, _, _ in stack[-3:])
-            blocks.append(Block(text, linked, furniture, article, item))
+            blocks.append(Block(text, linked, furniture, article))
         parts.clear()
         linked = 0
 
@@ -136,8 +159,9 @@ def blocks_of(page: str) -> list[Block]:
                         break
                 links = 0
             _, furniture, article = stack[-1]
-            furniture = furniture or _is_furniture(tag, match[4], article)
-            article = article or not furniture and (tag in ("article", "main") or bool(_ARTICLE.search(match[4])))
+            attributes = _attributes(match[4]) if match[4] else {}
+            furniture = furniture or _is_furniture(tag, attributes, article)
+            article = article or not furniture and _is_article(tag, attributes)
             stack.append((tag, furniture, article))
             links += tag == "a"
     add(page[end:])
@@ -149,10 +173,12 @@ def _decide(block: Block, marked: bool) -> bool | None:
     """True: main text, False: not, None: undecided."""
     if block.furniture or marked and not block.article:
         return False
+    if marked:
+        return True
     words = block.text.lower().split()
     if block.linked > LINK_DENSITY * len(words):
-        return False if block.item or not marked else None
-    if marked or len(words) >= LONG_WORDS:
+        return False
+    if len(words) >= LONG_WORDS:
         return True
     stops = sum(word.strip(".,;:!?\"'()") in STOP_WORDS for word in words)
     return True if len(words) >= MIN_WORDS and stops >= STOP_DENSITY * len(words) else None
