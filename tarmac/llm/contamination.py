@@ -48,13 +48,22 @@ def _words(text: Column) -> tuple[Column, Column, Column]:
     return split(F.lower(text)), template(r"\p{Lu}(?<=[\p{L}\p{N},;] .)\p{Ll}+"), template(r"(?<!\p{L})\p{Lu}\p{Ll}+")
 
 
-def _windows(texts: DataFrame, first: str, second: str) -> DataFrame:
-    """``at`` and ``hash`` of both templates' windows, in place of the templates."""
+def _ordinary(word: Column) -> Column:
+    return ~word.isin(NAME, NUMBER, UNIT)
+
+
+def _windows(texts: DataFrame, raw: str, first: str, second: str) -> DataFrame:
+    """``at`` and ``hash`` of both templates' windows, in place of the words.
+
+    A window of nothing but placeholders, as in any table of numbers, counts as written.
+    """
     last = F.size(first) - WINDOW
     starts = F.when(last >= 0, F.sequence(F.lit(0), last)).otherwise(F.array().cast("array<int>"))
-    window = lambda words, i: F.xxhash64(F.slice(words, i + 1, WINDOW))
+    part = lambda words, i: F.slice(words, i + 1, WINDOW)
+    telling = lambda words, i: _ordinary(F.get(words, i)) | F.exists(part(words, i), _ordinary)
+    window = lambda words, i: F.when(telling(words, i), F.xxhash64(part(words, i))).otherwise(F.xxhash64(part(raw, i)))
     both = F.transform(starts, lambda i: F.struct(i.alias("at"), window(first, i).alias("_1"), window(second, i).alias("_2")))
-    keys = [name for name in texts.columns if name not in (first, second)]
+    keys = [name for name in texts.columns if name not in (raw, first, second)]
     hashes = F.when(F.col("_1") == F.col("_2"), F.array("_1")).otherwise(F.array("_1", "_2"))
     return texts.select(*keys, F.inline(both)).select(*keys, "at", F.explode(hashes).alias("hash"))
 
@@ -93,7 +102,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``doc_id``, ``item_id``, first word ``at``, agreeing ``share`` and filled ``slots`` of every leaked item.
 
     ``at`` is the place in the document, from 0, where the best alignment puts the
-    item's start. Null or empty texts match nothing, nor do items of fewer than
+    item's start. The share must also be reached by the item's ordinary words alone, or by
+    words that agree as written. Null or empty texts match nothing, nor do items of fewer than
     six words, which ordinary prose may hold by chance. Repeated rows of either
     table give one result.
     """
@@ -102,12 +112,13 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     items = items.where(F.size("item") >= WINDOW)
     folder = scratch_dir(docs.sparkSession, "leaks")
     # Written first, so that the planner knows its size and chooses the join by it.
-    _windows(items.select("item_id", F.size("item").alias("length"), "item_inner", "item"), "item_inner", "item").write.parquet(f"{folder}/windows")
+    searched = items.select("item_id", F.size("item").alias("length"), "item_raw", "item_inner", "item")
+    _windows(searched, "item_raw", "item_inner", "item").write.parquet(f"{folder}/windows")
     windows = docs.sparkSession.read.parquet(f"{folder}/windows").withColumnRenamed("at", "item_at")
 
     text_id = F.xxhash64("text").alias("text_id")
-    cut = docs.where("text is not null").select("doc_id", text_id, inner.alias("inner"), template.alias("words"))
-    hits = _windows(cut, "inner", "words").join(windows, "hash")
+    cut = docs.where("text is not null").select("doc_id", text_id, raw.alias("raw"), inner.alias("inner"), template.alias("words"))
+    hits = _windows(cut, "raw", "inner", "words").join(windows, "hash")
     places = hits.select("doc_id", "text_id", "item_id", "length", (F.col("at") - F.col("item_at")).alias("shift")).distinct()
     places.write.parquet(f"{folder}/places")
     places = docs.sparkSession.read.parquet(f"{folder}/places")
@@ -126,7 +137,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     pairs = F.filter(F.transform(_aligned(), lambda at, i: F.struct(i.alias("i"), at.alias("at"))), lambda pair: pair["at"] >= 0)
     compared = compared.withColumn("pairs", pairs).withColumn("share", F.size("pairs") / F.size("item"))
     as_written = lambda pair: F.struct(F.get("item_raw", pair["i"]).alias("item"), F.get("raw", pair["at"]).alias("doc"))
-    slots = F.filter("pairs", lambda pair: F.get("item", pair["i"]).isin(NAME, NUMBER, UNIT))
+    slots = F.filter("pairs", lambda pair: ~_ordinary(F.get("item", pair["i"])))
     # A word at a sentence's start is known as a name if it is one elsewhere in the item.
     known = F.filter("item_raw", lambda _, i: F.get("item_inner", i) == NAME)
     names = F.filter("pairs", lambda pair: F.array_contains("known", F.get("item_raw", pair["i"])))
@@ -146,10 +157,12 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         (a["word"]["doc"] == b["word"]["doc"]) & ~F.arrays_overlap(a["item"], b["item"])
     )
     one_to_one = ~F.exists("names", lambda a: F.exists("names", lambda b: clash(a, b)))
+    # Numbers agree with any numbers, so the words between them must be the item's too.
+    worded = (F.size("pairs") - F.size(slots)) >= F.greatest(F.lit(1), SHARE * F.size(F.filter("item", _ordinary)))
     first = F.get("pairs", F.lit(0))
     best = F.max(F.struct("share", (first["i"] - first["at"]).alias("before"), F.size("filled").alias("slots"))).alias("best")
     return (
-        compared.where(one_to_one | (F.col("written") >= SHARE))
+        compared.where(one_to_one & worded | (F.col("written") >= SHARE))
         .groupBy("doc_id", "item_id")
         .agg(best)
         .select("doc_id", "item_id", (-F.col("best.before")).alias("at"), "best.share", "best.slots")

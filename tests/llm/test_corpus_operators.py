@@ -119,6 +119,8 @@ def test_main_text():
     body = "This is the text that a reader came for, and it goes on for a while with the words of a sentence."
     plain = f"<ul><li><a href=1>Other</a></li></ul><h2>Head</h2><p>{body}</p><p>Short.</p><div class=sidebar>{body}</div>"
     assert html_text.main_text(plain) == f"Head\n{body}\nShort."
+    named = '<h2 id="social-life">Life</h2><p title="the hidden lake">A lake.<ul><li><a href=2>Linked</a></ul><div class="cookie-banner">No</div>'
+    assert html_text.main_text(f"<article>{named}<section id=related-work>Work<div hidden>No</div></article>") == "Life\nA lake.\nLinked\nWork"
     assert html_text.main_text(None) == html_text.main_text("") == ""
 
 
@@ -184,6 +186,15 @@ def test_leaks_with_inserted_and_missing_words(spark):
     assert leaked(spark, pairs) == {0, 1, 2, 3, 4}
 
 
+def test_numbers_alone_are_no_leak(spark):
+    """Made-up tables of numbers against items that ask something about numbers."""
+    rng = random.Random(4)
+    numbers = lambda: " ".join(str(rng.randint(1, 999)) for _ in range(12))
+    asked, listed = "find the mean of " + numbers(), numbers()
+    pairs = [(asked, numbers() + " " + numbers()), (asked, "please find the mean of " + numbers()), (listed, numbers()), (listed, "so " + listed)]
+    assert leaked(spark, pairs) == {1, 3}
+
+
 def test_short_leaks_at_any_place(spark):
     item, copy = "which large river flows past the old stone bridge here", "which large river flows past the new stone bridge here"
     pairs = [(item, f"{'so ' * n}{copy}") for n in range(3)] + [("who built the old stone bridge", f"{'so ' * n}who built the old stone bridge") for n in range(3)]
