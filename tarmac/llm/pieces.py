@@ -10,17 +10,21 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tarmac.llm.repeats import sliding_minimum
 from tarmac.llm.workers import ship_package
 
 SPACE = "▁"
 #: Words a worker keeps encoded before it starts afresh.
 CACHE_SIZE = 500_000
+#: Characters from which a word merges by itself.
+LONG_WORD = 256
 NONE = np.iinfo(np.int64).max
 _NORMAL, _UNKNOWN, _CONTROL, _BYTE = 1, 2, 3, 6
 
@@ -71,8 +75,42 @@ class PieceModel:
         self.settled = np.ones(self.size, bool)
         for part in (self.pair_keys // self.size, self.pair_keys % self.size):
             self.settled[part[self.pair_rank < rank[part]]] = False
+        self.longest = max(map(len, normal), default=1)
         self.cache: dict[str, bytes] = {}
 
+    def merge_long(self, word: str) -> np.ndarray:
+        """Like ``merge`` for one word of any length, in a number of rounds that doesn't grow with it.
+
+        A pair merges if it comes first among all pairs around it. What merges before it
+        farther away gives pieces that are too short to reach it, so it needn't wait for them.
+        """
+        chars = {c: self.ids.get(c, -1 - ord(c)) for c in set(word)}
+        symbols = np.fromiter(map(chars.__getitem__, word), np.int64, len(word))
+        reach = 2 * self.longest + 2
+        while len(symbols) > 1:
+            left, right = symbols[:-1], symbols[1:]
+            key = np.where((left >= 0) & (right >= 0), left * self.size + right, -1)
+            at = np.minimum(np.searchsorted(self.pair_keys, key), len(self.pair_keys) - 1)
+            open_pairs = np.flatnonzero(self.pair_keys[at] == key)
+            if not len(open_pairs):
+                break
+            rank, piece, order = self.pair_rank[at[open_pairs]], self.pair_piece[at[open_pairs]], np.arange(len(open_pairs))
+            around = np.full(len(key) + 2 * reach, NONE)
+            around[open_pairs + reach] = rank
+            due = rank == sliding_minimum(around, 2 * reach + 1)[open_pairs]
+            # Of pairs that overlap, as in a row of equal characters, every second one merges,
+            # once all before it in the row are due.
+            run = np.maximum.accumulate(np.where(np.append(True, (np.diff(open_pairs) > 1) | (np.diff(rank) != 0)), order, 0))
+            waiting = np.append(0, np.cumsum(~due))
+            take = (waiting[1:] == waiting[run]) & ((order - run) % 2 == 0) & self.settled[piece]
+            if not self.settled[piece[due]].all():
+                # Other pieces merge one at a time: the leftmost of those around.
+                around[open_pairs + reach] = rank * len(key) + open_pairs
+                take |= around[open_pairs + reach] == sliding_minimum(around, 2 * reach + 1)[open_pairs]
+            symbols[open_pairs[take]] = piece[take]
+            symbols = np.delete(symbols, open_pairs[take] + 1)
+        return symbols
+
     def merge(self, words: list[str]) -> list[np.ndarray]:
         """The pieces' ids of each word, -1 - code point for characters without a piece."""
         text = "".join(words)
@@ -113,7 +151,8 @@ class PieceModel:
     def _learn(self, words: list[str]) -> None:
         if len(self.cache) + len(words) > CACHE_SIZE:
             self.cache = {}
-        for word, ids in zip(words, self.merge(words)):
+        short, long = ([word for word in words if (len(word) > LONG_WORD) == wanted] for wanted in (False, True))
+        for word, ids in chain(zip(short, self.merge(short)), zip(long, map(self.merge_long, long))):
             if len(ids) and ids.min() < 0:
                 spelt = [[i] if i >= 0 else [self.bytes_at[b] for b in chr(-1 - i).encode()] for i in ids.tolist()]
                 ids = np.array([i for part in spelt for i in part])
@@ -128,7 +167,12 @@ class PieceModel:
             new = list({word for words in split for word in words})
         if new:
             self._learn(new)
-        return [np.frombuffer(b"".join(map(self.cache.__getitem__, words)), np.int32) for words in split]
+        ids = [np.frombuffer(b"".join(map(self.cache.__getitem__, words)), np.int32) for words in split]
+        # Long words hardly come again, and the cache's bound is a number of words.
+        for word in new:
+            if len(word) > LONG_WORD:
+                del self.cache[word]
+        return ids
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of the ids; the space that encoding puts before a text is taken off."""

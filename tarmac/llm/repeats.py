@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarmac.llm.shingles import mix
-from tarmac.llm.workers import ship_package
+from tarmac.llm.workers import ship_package, slices
 from tarmac.session import checkpoint_root, scratch_dir
 
 #: Length of the strings whose hashes choose the bucket.
@@ -31,6 +31,8 @@ LONGEST_RUN = 512
 BUCKET_SEGMENTS = 1_024
 #: Bytes of segments sorted together.
 BLOCK_BYTES = 1 << 19
+#: Bytes of texts that a task works on at a time.
+SLICE_BYTES = 1 << 20
 _BASE = 0x9E3779B97F4A7C15 | 1
 _INVERSE = pow(_BASE, -1, 2**64)
 
@@ -55,7 +57,8 @@ class WindowHashes:
         return self.of(slice(0, n), slice(size, size + n))
 
 
-def _sliding_minimum(values: np.ndarray, size: int) -> np.ndarray:
+def sliding_minimum(values: np.ndarray, size: int) -> np.ndarray:
+    """The least of every ``size`` neighbouring values."""
     reach = 1
     while 2 * reach <= size:
         values = np.minimum(values[:-reach], values[reach:])
@@ -71,7 +74,7 @@ def segments_of(text: bytes, least: int) -> tuple[np.ndarray, ...]:
     """
     hashes = WindowHashes(text)
     grams, span = hashes.all(GRAM), least - GRAM + 1
-    buckets = _sliding_minimum(grams, span)
+    buckets = sliding_minimum(grams, span)
     starts = np.flatnonzero(np.append(True, buckets[1:] != buckets[:-1]))
     lengths = np.diff(np.append(starts, len(buckets)))
     if lengths.max() > LONGEST_RUN:
@@ -81,7 +84,7 @@ def segments_of(text: bytes, least: int) -> tuple[np.ndarray, ...]:
         lengths = np.diff(np.append(starts, len(buckets)))
     # A hash is the smallest of some window if it equals the greatest minimum around it.
     edge = np.zeros(span - 1, np.uint64)
-    around = ~_sliding_minimum(~np.concatenate([edge, buckets, edge]), span)
+    around = ~sliding_minimum(~np.concatenate([edge, buckets, edge]), span)
     smallest = np.flatnonzero(grams == around)
     twice = np.flatnonzero(grams[smallest[1:]] == grams[smallest[:-1]])
     first, second = smallest[twice], np.append(smallest[twice + 1], len(text))
@@ -267,7 +270,7 @@ def remove_repeats(docs: DataFrame, least: int = 400) -> DataFrame:
     folder = scratch_dir(spark, "repeats")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches, 0, SLICE_BYTES):
             rows = []
             for text in batch.column(0).to_pylist():
                 buckets, hashes, starts, lengths, itself = segments_of(text, least)
@@ -324,7 +327,7 @@ def remove_repeats(docs: DataFrame, least: int = 400) -> DataFrame:
     found = whole.union(partly).union(by_window).groupBy("text_id").agg(F.array_sort(F.collect_set(F.struct("from", "to"))).alias("found"))
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches, 1, SLICE_BYTES):
             spans, kept = [], []
             for text, found in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist()):
                 merged: list[dict] = []

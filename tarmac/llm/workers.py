@@ -5,7 +5,11 @@ from __future__ import annotations
 import os
 import tempfile
 import zipfile
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 
 import tarmac
@@ -32,3 +36,13 @@ def ship_package(spark: SparkSession) -> None:
                     archive.write(path, os.path.relpath(path, os.path.dirname(top)))
     context.addPyFile(target)
     _SHIPPED.add(context.applicationId)
+
+
+def slices(batches: Iterator[pa.RecordBatch], column: int, size: int) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches whose texts in ``column`` take about ``size`` bytes, or one text if it is longer."""
+    for batch in batches:
+        lengths = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
+        part = np.cumsum(lengths, dtype=np.int64) // size
+        starts = np.flatnonzero(np.append(True, part[1:] != part[:-1]))[: len(batch)].tolist()
+        for start, end in zip(starts, [*starts[1:], len(batch)]):
+            yield batch.slice(start, end - start)
