@@ -7,6 +7,8 @@ import xxhash
 
 #: Words a process keeps hashed before it starts afresh.
 CACHE_SIZE = 200_000
+#: Bytes of the longest word that is kept; longer ones hardly come again.
+LONGEST_KEPT = 64
 _RANDOM = np.random.RandomState(20_231)
 _WEIGHTS = _RANDOM.randint(1, 2**63, 64).astype(np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -15,7 +17,9 @@ class _WordHashes(dict):
     def __missing__(self, word: bytes) -> int:
         if len(self) >= CACHE_SIZE:
             self.clear()
-        value = self[word] = xxhash.xxh64_intdigest(word)
+        value = xxhash.xxh64_intdigest(word)
+        if len(word) <= LONGEST_KEPT:
+            self[word] = value
         return value
 
 
