@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 
 from tarmac.llm.workers import ship_package
 
-#: Rows whose pre-tokens fill the broadcast table. Only speed depends on them.
-SAMPLE_ROWS = 2_000
+#: Rows, and characters of each, whose pre-tokens fill the broadcast table. Only speed depends on them.
+SAMPLE_ROWS, SAMPLE_CHARS = 2_000, 4_000
 #: Entries of the broadcast table, about 1 MB.
 TABLE_SIZE = 50_000
 #: Entries a worker's cache may hold before it starts afresh.
@@ -95,21 +95,12 @@ def _counter(spec: str, frequent: dict[str, int]) -> PreTokenLengths:
 
 
 def frequent_lengths(docs: DataFrame, spec: str) -> dict[str, int]:
-    """Lengths of the pre-tokens seen most often in a bounded sample of rows."""
-
-    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counter = _counter(spec, {})
-        for batch in batches:
-            seen: Counter = Counter()
-            for text in batch.column(0).to_pylist():
-                seen.update(counter.split(text or ""))
-            yield pa.RecordBatch.from_pydict({"word": list(seen), "n": list(seen.values())}, schema=schema)
-
-    schema = pa.schema([("word", pa.string()), ("n", pa.int64())])
-    counts = docs.select("text").limit(SAMPLE_ROWS).mapInArrow(tally, "word string, n long")
-    top = counts.groupBy("word").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word").limit(TABLE_SIZE)
-    words = [row.word for row in top.collect()]
-    return dict(zip(words, PreTokenLengths(spec).lengths(words))) if words else {}
+    """Lengths of the pre-tokens seen most often in a bounded sample: the starts of some rows' texts."""
+    counter, seen = PreTokenLengths(spec), Counter()
+    for row in docs.select(F.substring("text", 1, SAMPLE_CHARS).alias("text")).take(SAMPLE_ROWS):
+        seen.update(counter.split(row.text or ""))
+    words = sorted(seen, key=lambda word: (-seen[word], word))[:TABLE_SIZE]
+    return dict(zip(words, counter.lengths(words))) if words else {}
 
 
 def count_tokens(docs: DataFrame, tokenizer_file: str) -> DataFrame:
