@@ -21,6 +21,8 @@ from tarmac.session import checkpoint_root
 
 QUERIES_PER_BLOCK = 1_024
 CANDIDATES_PER_BLOCK = 8_192
+#: Candidate blocks that one task compares with all queries.
+BLOCKS_PER_PART = 32
 BINS = 4_096
 
 
@@ -81,6 +83,8 @@ def exact_top_k(queries: DataFrame, candidates: DataFrame, k: int = 10) -> DataF
     checkpoint_root(spark)
     queries = queries.dropDuplicates(["vec_id"])
     blocks = _pack(candidates, CANDIDATES_PER_BLOCK).checkpoint()
+    parts = max(1, -(-blocks.count() // BLOCKS_PER_PART))
+    blocks = blocks.withColumn("part", F.pmod(F.xxhash64("ids"), F.lit(parts)))
     longest = lambda df: df.agg(F.max(F.aggregate("v", F.lit(0.0), lambda a, x: a + x.cast("double") * x))).first()[0]
     reach = int(((longest(queries) or 0) ** 0.5) * ((longest(candidates) or 0) ** 0.5)) + 2
     # low: least score of the bin in question; rest: how many of its best scores are wanted.
@@ -89,8 +93,12 @@ def exact_top_k(queries: DataFrame, candidates: DataFrame, k: int = 10) -> DataF
 
     def pairs(state: DataFrame) -> DataFrame:
         packed = _pack(state, QUERIES_PER_BLOCK, ("low", "rest"))
-        named = packed.select(*(F.col(c).alias(f"q_{c}") for c in packed.columns))
-        return blocks.join(named, F.col("size") == F.col("q_size")).drop("size", "q_size")
+        named = packed.select("size", *(F.col(c).alias(f"q_{c}") for c in packed.columns if c != "size"))
+        if parts == 1:
+            return blocks.join(named, "size").drop("size", "part")
+        # Every part of the candidates gets a copy of the queries, which the planner doesn't see in its size.
+        copies = named.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(parts - 1).cast("long"))))
+        return blocks.join(copies.hint("merge"), ["part", "size"]).drop("size", "part")
 
     while width > 1:
         step = -(-width // BINS)

@@ -85,6 +85,19 @@ def test_pieces_equal_the_library(docs):
     assert found == Counter((i, tuple(library.encode(t)), library.decode(library.encode(t))) for i, t in texts(docs))
 
 
+def test_long_words_equal_the_library():
+    """Words without spaces, where merges could wait for each other: letters, rows of one sign, no known characters."""
+    import sentencepiece
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    library, rng = sentencepiece.SentencePieceProcessor(model_file=path), random.Random(7)
+    with open(path, "rb") as file:
+        model = pieces.PieceModel(file.read())
+    long = ["".join(rng.choices(letters, k=n)) for letters in ("ab", "etaoinshrdlu", "abcXYZ019+/", "的一是x") for n in (257, 900, 3_000)]
+    long += ["".join(rng.choice("=-a ") * rng.randrange(1, 400) for _ in range(6)) for _ in range(40)]
+    assert [ids.tolist() for ids in model.encode(long)] == [library.encode(text) for text in long]
+
+
 def test_token_counts_equal_the_library(docs):
     from tokenizers import Tokenizer
 
@@ -94,7 +107,11 @@ def test_token_counts_equal_the_library(docs):
     assert found == Counter((i, len(t.encode()), len(library.encode(t, add_special_tokens=False).ids)) for i, t in texts(docs))
 
 
-def test_top_k_equals_brute_force(spark):
+@pytest.mark.parametrize("block", [8_192, 20])
+def test_top_k_equals_brute_force(spark, monkeypatch, block):
+    """Also with the candidates dealt over several tasks."""
+    monkeypatch.setattr(top_k, "CANDIDATES_PER_BLOCK", block)
+    monkeypatch.setattr(top_k, "BLOCKS_PER_PART", 2)
     rng = random.Random(3)
     rows = [(i, [rng.randint(-2, 2) / 4 for _ in range(3)]) for i in range(230)]
     odd = [(300, None), (400, [1.0, None, 0.0]), (500, [1.0, float("nan"), 0.0]), (600, [float("inf"), 0.0, 0.0])]
