@@ -1,10 +1,14 @@
 """A hidden Markov language model over words.
 
-Latent states emit frequent words and one symbol for all others; a rare word's
-probability is that symbol's, shared out by corpus counts. Baum-Welch trains on all
-training documents: tasks sum expected counts over their part of the corpus, the sums
-meet in one small table a round. The scaled forward recursion then gives the exact
-likelihood of every whole text. Counts of rare words stay in a distributed table.
+Latent states emit words. Baum-Welch trains on all training documents: tasks sum
+expected counts over their part of the corpus, the sums meet in one small table a
+round. In all rounds but the last, rare words share one symbol; the last round counts
+every word of the corpus by state, in a distributed table. The scaled forward recursion
+then gives the exact likelihood of every whole text.
+
+States emit a word at a *ratio* to its plain probability, which add-one counts give. With
+``e`` expected occurrences in a state that holds the share ``a`` of all tokens, and ``c``
+occurrences in all, the ratio is ``(e / a + 1) / (c + 1)``; for an unseen word it is 1.
 """
 
 from __future__ import annotations
@@ -20,13 +24,16 @@ from tarmac.llm.shingles import word_hashes
 from tarmac.llm.workers import ship_package
 from tarmac.session import checkpoint_root, scratch_dir
 
+#: Byte-sized shares of eight states fit into one 64-bit number.
 STATES, ROUNDS = 8, 6
-#: Words with a symbol of their own.
+#: Words with a symbol of their own in every round.
 SYMBOLS = 20_000
-#: Words whose counts are broadcast, 4 MB; the others are joined.
-TABLE = 250_000
+#: Words whose counts are broadcast, 12 MB; the others are joined.
+TABLE = 500_000
 #: Training cuts texts into runs of this many words.
-RUN = 128
+RUN = 256
+#: Tokens worked on at once, or one text if it is longer.
+SLICE = 250_000
 #: The end of a text counts as a word.
 END = np.uint64(1)
 
@@ -48,49 +55,79 @@ def count_words(texts: DataFrame) -> DataFrame:
     return texts.select("text").mapInArrow(run, "word long, c long").groupBy("word").agg(F.sum("c").alias("c"))
 
 
-def _expected(runs: np.ndarray, start: np.ndarray, move: np.ndarray, emit: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Expected starts, moves and emissions of equally long runs; -1 pads a run's end."""
-    n, length = runs.shape
-    states = len(start)
-    forward, scale = np.empty((length, n, states)), np.empty((length, n))
-    local = np.where((runs >= 0)[:, :, None], emit.T[runs], 1.0)
-    for t in range(length):
-        now = (forward[t - 1] @ move if t else start) * local[:, t]
-        scale[t] = now.sum(axis=1)
-        forward[t] = now / scale[t][:, None]
-    moves, emissions = np.zeros_like(move), np.zeros((emit.shape[1], states))
-    back = np.ones((n, states))
-    for t in range(length - 1, -1, -1):
-        here = forward[t] * back
-        real = runs[:, t] >= 0
-        for k in range(states):
-            emissions[:, k] += np.bincount(runs[real, t], here[real, k], emit.shape[1])
-        ahead = local[:, t] * back / scale[t][:, None]
-        if t:
-            moves += move * (forward[t - 1][real].T @ ahead[real])
-        back = ahead @ move.T
-    return here.sum(axis=0), moves, emissions
-
-
-def _log_likelihood(texts: list[np.ndarray], start: np.ndarray, move: np.ndarray, emit: np.ndarray) -> np.ndarray:
-    """Natural log of each symbol sequence's probability."""
-    order = np.argsort([-len(t) for t in texts], kind="stable")
-    lengths = np.array([len(texts[i]) for i in order])
-    flat = np.concatenate([texts[i] for i in order])
-    begin = np.cumsum(lengths) - lengths
-    by_symbol = np.ascontiguousarray(emit.T)
-    total = np.zeros(len(texts))
-    state = np.tile(start, (len(texts), 1))
-    # All texts advance together, the longest first; those that have ended drop off the end.
-    active = np.searchsorted(-lengths, -np.arange(lengths[0]), side="left")
+def _by_time(begin: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Sequences side by side, the longest first: how many reach each step, and every step's places and sequences."""
+    order = np.argsort(-lengths, kind="stable")
+    active = np.searchsorted(-lengths[order], -np.arange(lengths.max()), side="left")
+    step = np.repeat(np.arange(len(active)), active)
+    owner = order[np.arange(len(step)) - np.repeat(np.cumsum(active) - active, active)]
+    return active, begin[owner] + step, owner
+
+
+def _forward(local: np.ndarray, active: np.ndarray, start: np.ndarray, move: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Scaled forward probabilities, one line a state, and the scales; the sequences' likelihoods are their products."""
+    forward, scale = np.empty_like(local), np.empty(local.shape[1], local.dtype)
+    onward, at = np.ascontiguousarray(move.T), 0
     for t, n in enumerate(active.tolist()):
-        state = (state[:n] @ move if t else state[:n]) * by_symbol[flat[begin[:n] + t]]
-        scale = state.sum(axis=1)
-        total[:n] += np.log(scale)
-        state /= scale[:, None]
-    out = np.empty(len(texts))
-    out[order] = total
-    return out
+        now = (onward @ before[:, :n] if t else start) * local[:, at : at + n]
+        total = now.sum(axis=0)
+        now /= total
+        forward[:, at : at + n], scale[at : at + n] = now, total
+        before, at = now, at + n
+    return forward, scale
+
+
+def _posterior(local: np.ndarray, active: np.ndarray, start: np.ndarray, move: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each place's probability of every state, and the expected moves between states."""
+    places, scale = _forward(local, active, start, move)
+    local = local / scale
+    back, moves, end = np.ones((len(move), active[0]), local.dtype), np.zeros(move.shape), local.shape[1]
+    for t in range(len(active) - 1, -1, -1):
+        n = active[t]
+        at = end - n
+        ahead = local[:, at:end] * back[:, :n]
+        if t:
+            moves += places[:, at - active[t - 1] : at - active[t - 1] + n] @ ahead.T
+        places[:, at:end] *= back[:, :n]
+        back[:, :n] = move @ ahead
+        end = at
+    return places, moves * move
+
+
+def _slices(lengths: np.ndarray) -> Iterator[slice]:
+    """Runs of texts with about ``SLICE`` tokens."""
+    part = np.cumsum(lengths) // SLICE
+    cuts = [0, *(np.flatnonzero(part[1:] != part[:-1]) + 1).tolist(), len(lengths)]
+    yield from (slice(a, b) for a, b in zip(cuts, cuts[1:]) if b > a)
+
+
+def _lists(column: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+    """All elements of a column of lists, and each list's length."""
+    return column.flatten().to_numpy(zero_copy_only=False), np.diff(column.offsets.to_numpy())
+
+
+def _training_runs(symbols: np.ndarray, lengths: np.ndarray, model: tuple) -> Iterator[tuple]:
+    """Places, state probabilities, moves and starts of all texts, cut into runs."""
+    start, usual, move, ratio = model
+    ends = np.cumsum(lengths)
+    for part in _slices(lengths):
+        size, first = lengths[part], (ends - lengths)[part]
+        runs = -(-size // RUN)
+        number = np.arange(runs.sum()) - np.repeat(np.cumsum(runs) - runs, runs)
+        begin = np.repeat(first, runs) + number * RUN
+        length = np.minimum(RUN, np.repeat(first + size, runs) - begin)
+        active, places, owner = _by_time(begin, length)
+        local = np.take(ratio, np.minimum(symbols[places], ratio.shape[1] - 1), axis=1)
+        # Only a text's first run starts it; the others begin in any state.
+        opening = number[owner[: active[0]]] == 0
+        found, moves = _posterior(local, active, np.where(opening, start[:, None], usual[:, None]), move)
+        yield places, found, moves, found[:, : active[0]][:, opening].sum(axis=1)
+
+
+def _ratios(c: np.ndarray, packed: np.ndarray, usual: np.ndarray) -> np.ndarray:
+    """Ratios of words that occur ``c`` times, one line a word, from their packed shares of states."""
+    shares = packed.astype("<i8").view(np.uint8).reshape(-1, STATES)
+    return ((c[:, None] * shares / (255 * usual) + 1) / (c[:, None] + 1)).astype(np.float32)
 
 
 def score_texts(docs: DataFrame, held_out) -> DataFrame:
@@ -100,7 +137,8 @@ def score_texts(docs: DataFrame, held_out) -> DataFrame:
     separated by ASCII white space, with A-Z in lower case, and each text ends with an end
     token, the only one of a null or empty text. Returned are ``doc_id``, ``held_out``,
     ``n_tokens``, ``n_known`` (tokens seen in training), ``train_tokens``,
-    ``base_score`` with add-one smoothed counts, and the model's ``score``.
+    ``base_score`` with add-one smoothed counts, and the model's ``score``. Repeated rows
+    are scored each; an empty table gives an empty result.
     """
     spark = docs.sparkSession
     ship_package(spark)
@@ -110,120 +148,159 @@ def score_texts(docs: DataFrame, held_out) -> DataFrame:
     count_words(rows.where(~F.col("held_out"))).write.parquet(f"{folder}/counts")
     counts = spark.read.parquet(f"{folder}/counts")
     size = counts.agg(F.coalesce(F.sum("c"), F.lit(0)).alias("n"), F.count(F.lit(1)).alias("v")).first()
-    frequent = counts.orderBy(F.desc("c"), "word").limit(TABLE).toPandas()
     whole = size.n + size.v + 1
-    words, times = frequent["word"].to_numpy(np.int64).view(np.uint64), frequent["c"].to_numpy(np.int64)
-    own = min(SYMBOLS, len(words))
-    base = (times[:own] + 1) / whole
-    base = np.append(base, max(1 - base.sum(), 1 / whole))  # last: any other word
-    rest = float(np.log(base[-1]))
-    by_hash = np.argsort(words)
-    table = spark.sparkContext.broadcast((words[by_hash], times[by_hash], np.minimum(by_hash, own).astype(np.int32)))
+
+    # The table holds all words above some count: eighths of powers of two, from the top, as far as they fit.
+    level = F.floor(8 * F.log2("c"))
+    least, room = float("inf"), TABLE
+    for row in sorted(counts.groupBy(level.alias("level")).count().collect(), reverse=True):
+        room -= row["count"]
+        if room < 0:
+            break
+        least = row.level
+    frequent = counts.where(level >= F.lit(least)).toPandas().sort_values(["c", "word"], ascending=[False, True])
+    words, times = frequent["word"].to_numpy(np.int64), frequent["c"].to_numpy(np.int64)
+    known, own = len(words), min(SYMBOLS, len(words))
+    by_hash = np.argsort(words.view(np.uint64))
+    table = spark.sparkContext.broadcast((words.view(np.uint64)[by_hash], by_hash.astype(np.int32)))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, count, symbol = table.value
+        sorted_words, symbol = table.value
         for whole_batch in batches:
             for at in range(0, len(whole_batch), 1_000):
                 batch = whole_batch.slice(at, 1_000)
                 texts = [_tokens(text) for text in batch.column(3).to_pylist()]
-                flat, lengths = np.concatenate(texts), np.array([len(t) for t in texts])
-                starts = np.cumsum(lengths) - lengths
-                place = np.minimum(np.searchsorted(known, flat), max(0, len(known) - 1))
-                found = known[place] == flat if len(known) else np.zeros(len(flat), bool)
-                symbols = np.where(found, symbol[place] if len(known) else 0, own).astype(np.int32)
-                c = np.where(found, count[place] if len(known) else 0, 0)
-                logs = np.where(found, np.log((c + 1) / whole), 0.0)
-                offsets = pa.array(np.append(starts, len(flat)).astype(np.int32))
-                missing = np.concatenate([[0], np.cumsum(np.add.reduceat(~found, starts, dtype=np.int64))]).astype(np.int32)
+                flat, ends = np.concatenate(texts), np.cumsum([0, *map(len, texts)])
+                symbols = np.full(len(flat), known, np.int32)
+                if known:
+                    place = np.minimum(np.searchsorted(sorted_words, flat), known - 1)
+                    symbols = np.where(sorted_words[place] == flat, symbol[place], symbols)
+                other = symbols == known
+                others = np.append(0, np.cumsum(other))[ends]
                 yield pa.RecordBatch.from_arrays(
                     [
                         *batch.columns[:3],
-                        pa.array(lengths),
-                        pa.array(np.add.reduceat(found, starts, dtype=np.int64)),
-                        pa.array(np.add.reduceat(logs, starts)),
-                        pa.array(np.add.reduceat(np.where(symbols == own, logs - rest * found, 0.0), starts)),
-                        pa.ListArray.from_arrays(offsets, pa.array(symbols)),
-                        pa.ListArray.from_arrays(pa.array(missing), pa.array(flat[~found].view(np.int64))),
+                        pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(symbols)),
+                        pa.ListArray.from_arrays(pa.array(others.astype(np.int32)), pa.array(flat[other].view(np.int64))),
                     ],
-                    ["row", "doc_id", "held_out", "n_tokens", "n_known", "base", "shares", "symbols", "others"],
+                    ["row", "doc_id", "held_out", "symbols", "others"],
                 )
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    shape = (
-        f"row long, doc_id {kind}, held_out boolean, n_tokens long, n_known long, base double, shares double, "
-        "symbols array<int>, others array<long>"
-    )
+    shape = f"row long, doc_id {kind}, held_out boolean, symbols array<int>, others array<long>"
     numbered = rows.select(F.monotonically_increasing_id().alias("row"), "*")
     numbered.mapInArrow(encode, shape).write.parquet(f"{folder}/texts")
     texts = spark.read.parquet(f"{folder}/texts")
+    training = texts.where(~F.col("held_out"))
 
     # Start near the plain word counts, each state off them in its own way; states tend to last.
-    random = np.random.RandomState(1)
-    emit = base * random.gamma(2.0, size=(STATES, own + 1))
-    emit /= emit.sum(axis=1, keepdims=True)
+    ratio = np.random.RandomState(1).gamma(2.0, 0.5, size=(STATES, own + 1))
     move = np.full((STATES, STATES), 0.05 / (STATES - 1)) + np.eye(STATES) * (0.95 - 0.05 / (STATES - 1))
-    start = np.full(STATES, 1 / STATES)
-    for _ in range(ROUNDS if size.n else 0):
-        model = spark.sparkContext.broadcast((start, move, emit))
+    start = usual = np.full(STATES, 1 / STATES)
+    c = np.append(times[:own], size.n - times[:own].sum())
+    kinds = np.append(np.ones(own), size.v - own + 1)  # last: all words without a symbol, and the unseen one
+
+    def share_model():
+        return spark.sparkContext.broadcast(tuple(part.astype(np.float32) for part in (start, usual, move, ratio)))
+
+    columns = [f"s{k}" for k in range(STATES)]
+    for _ in range(ROUNDS - 1 if size.n else 0):
 
-        def expect(batches: Iterator[pa.RecordBatch], model=model) -> Iterator[pa.RecordBatch]:
-            sums = [np.zeros(STATES), np.zeros((STATES, STATES)), np.zeros((own + 1, STATES))]
+        def expect(batches: Iterator[pa.RecordBatch], model=share_model()) -> Iterator[pa.RecordBatch]:
+            sums = np.zeros((1 + STATES + own + 1, STATES))
             for batch in batches:
-                flat = batch.column(0).flatten().to_numpy()
-                lengths = np.diff(batch.column(0).offsets.to_numpy())
-                runs = -(-lengths // RUN)
-                first = np.repeat(np.cumsum(lengths) - lengths, runs)
-                first = first + (np.arange(runs.sum()) - np.repeat(np.cumsum(runs) - runs, runs)) * RUN
-                last = np.minimum(first + RUN, np.repeat(np.cumsum(lengths), runs))
-                for at in range(0, len(first), 2_000):
-                    places = first[at : at + 2_000, None] + np.arange(RUN)
-                    inside = places < last[at : at + 2_000, None]
-                    part = np.where(inside, flat[np.minimum(places, len(flat) - 1)], -1)
-                    for total, new in zip(sums, _expected(part, *model.value)):
-                        total += new
-            table = np.vstack([sums[0], sums[1], sums[2]])
-            used = np.flatnonzero(table.any(axis=1))
-            columns = [pa.array(used), *(pa.array(table[used, k]) for k in range(STATES))]
-            yield pa.RecordBatch.from_arrays(columns, ["line", *(f"s{k}" for k in range(STATES))])
-
-        shape = "line long, " + ", ".join(f"s{k} double" for k in range(STATES))
-        expected = texts.where(~F.col("held_out")).select("symbols").mapInArrow(expect, shape)
-        summed = expected.groupBy("line").agg(*(F.sum(f"s{k}").alias(f"s{k}") for k in range(STATES))).toPandas()
+                symbols, lengths = _lists(batch.column(0))
+                for places, found, moves, starts in _training_runs(symbols, lengths, model.value):
+                    sums[0] += starts
+                    sums[1 : 1 + STATES] += moves
+                    here = np.minimum(symbols[places], own)
+                    for k in range(STATES):
+                        sums[1 + STATES :, k] += np.bincount(here, found[k], own + 1)
+            used = np.flatnonzero(sums.any(axis=1))
+            yield pa.RecordBatch.from_arrays([pa.array(used), *(pa.array(sums[used, k]) for k in range(STATES))], ["line", *columns])
+
+        expected = training.select("symbols").mapInArrow(expect, "line long, " + ", ".join(f"{s} double" for s in columns))
+        summed = expected.groupBy("line").agg(*(F.sum(s).alias(s) for s in columns)).toPandas()
         sums = np.zeros((1 + STATES + own + 1, STATES))
-        sums[summed["line"].to_numpy()] = summed.drop(columns="line").to_numpy()
+        sums[summed["line"].to_numpy()] = summed[columns].to_numpy()
         start = (sums[0] + 1) / (sums[0] + 1).sum()
         move = (sums[1 : STATES + 1] + 1) / (sums[1 : STATES + 1] + 1).sum(axis=1, keepdims=True)
-        # Smoothed towards the plain counts, so that any state can emit any word.
-        emit = sums[STATES + 1 :].T + 1_000 * base
-        emit /= emit.sum(axis=1, keepdims=True)
-    model = spark.sparkContext.broadcast((start, move, emit))
+        emitted = sums[STATES + 1 :].T
+        usual = (emitted.sum(axis=1) + 1) / (emitted.sum() + STATES)
+        ratio = (emitted / usual[:, None] + kinds) / (c + kinds)
 
-    def likelihood(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count_by_state(batches: Iterator[pa.RecordBatch], model=share_model()) -> Iterator[pa.RecordBatch]:
+        sorted_words, symbol = table.value
+        by_symbol = np.empty(known, np.uint64)
+        by_symbol[symbol] = sorted_words
         for batch in batches:
-            symbols = batch.column(batch.schema.get_field_index("symbols"))
-            flat, offsets = symbols.flatten().to_numpy(), symbols.offsets.to_numpy()
-            scores = _log_likelihood(np.split(flat, (offsets[1:-1] - offsets[0])), *model.value) if len(batch) else []
-            columns = [column for column, field in zip(batch.columns, batch.schema) if field.name != "symbols"]
-            yield pa.RecordBatch.from_arrays([*columns, pa.array(scores, pa.float64())], [*names, "log"])
-
-    names = [name for name in texts.columns if name not in ("symbols", "others")]
-    shape = f"row long, doc_id {kind}, held_out boolean, n_tokens long, n_known long, base double, shares double, log double"
-    scored = texts.drop("others").mapInArrow(likelihood, shape)
-
-    # Words beyond the broadcast table: none of them is frequent, so no key is hot but those never seen.
-    others = texts.select("row", F.explode("others").alias("word")).groupBy("row", "word").agg(F.count(F.lit(1)).alias("n"))
-    c = F.coalesce("c", F.lit(0))
-    rare = others.join(counts, "word", "left").groupBy("row").agg(
-        F.sum("n").alias("n"), F.sum(F.when(c > 0, F.col("n")).otherwise(0)).alias("seen"), F.sum(F.col("n") * F.log((c + 1) / whole)).alias("logs")
-    )
-    joined = scored.join(rare, "row", "left").fillna(0, ["n", "seen", "logs"])
-    ten = float(np.log(10))
-    return joined.select(
-        "doc_id",
-        "held_out",
-        "n_tokens",
-        (F.col("n_known") + F.col("seen")).alias("n_known"),
-        F.lit(size.n).cast("long").alias("train_tokens"),
-        ((F.col("base") + F.col("logs")) / ten).alias("base_score"),
-        ((F.col("log") + F.col("shares") + F.col("logs") - F.col("n") * rest) / ten).alias("score"),
-    )
+            symbols, lengths = _lists(batch.column(0))
+            hashes = np.empty(len(symbols), np.uint64)
+            other = symbols == known
+            hashes[~other], hashes[other] = by_symbol[symbols[~other]], _lists(batch.column(1))[0].view(np.uint64)
+            for places, found, _, _ in _training_runs(symbols, lengths, model.value):
+                here = hashes[places]
+                order = np.argsort(here)
+                first = np.flatnonzero(np.append(True, here[order][1:] != here[order][:-1]))
+                sums = np.rint(255 * np.add.reduceat(found[:, order], first, axis=1)).astype(np.int64)
+                arrays = [here[order][first].view(np.int64), np.diff(np.append(first, len(here))), *sums]
+                yield pa.RecordBatch.from_arrays([pa.array(a) for a in arrays], ["word", "c", *columns])
+
+    shape = "word long, c long, " + ", ".join(f"{s} long" for s in columns)
+    by_state = training.select("symbols", "others").mapInArrow(count_by_state, shape).groupBy("word")
+    summed = by_state.agg(F.sum("c").alias("c"), *(F.sum(s).alias(s) for s in columns))
+    total = sum(F.col(s) for s in columns)
+    packed = [F.shiftleft(F.floor(255 * F.col(s) / total).cast("long"), 8 * k) for k, s in enumerate(columns)]
+    summed.select("word", "c", sum(packed[1:], packed[0]).alias("states")).write.parquet(f"{folder}/words")
+    trained = spark.read.parquet(f"{folder}/words")
+    held = [F.sum(F.col("c") * F.shiftrightunsigned("states", 8 * k).bitwiseAND(255)) for k in range(STATES)]
+    # The states' shares of all tokens, from the counts as they are stored, so that each state's words add up to 1.
+    usual = np.maximum(np.array([float(n or 0) for n in trained.agg(*held).first()]) / (255 * max(size.n, 1)), 1e-9)
+    mine = trained.where(F.col("c") >= (int(times[-1]) if known else 1)).toPandas().set_index("word").reindex(words)
+    own_counts = spark.sparkContext.broadcast((times, mine["states"].to_numpy(np.int64)))
+    model = share_model()
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        start, _, move, _ = model.value
+        times, states = own_counts.value
+        ratio = np.vstack([_ratios(times, states, usual), np.ones((1, STATES), np.float32)])
+        plain = np.append(times, 0)
+        for batch in batches:
+            symbols, lengths = _lists(batch.column(2))
+            others, missing = _lists(batch.column(3))
+            begin, other_begin = np.cumsum(lengths) - lengths, np.cumsum(missing) - missing
+            rare = batch.column(4)
+            for part in _slices(lengths):
+                size_here, first = lengths[part], begin[part.start]
+                flat = symbols[first : first + size_here.sum()]
+                local, c = ratio[flat], plain[flat]
+                at = np.flatnonzero(flat == known)
+                done = 0
+                for i in range(part.start, part.stop):
+                    n = missing[i]
+                    if n and rare[i].is_valid:
+                        found = rare[i].values
+                        word, times_here, states_here = (found.field(k).to_numpy() for k in range(3))
+                        order = np.argsort(word)
+                        wanted = others[other_begin[i] : other_begin[i] + n]
+                        place = order[np.minimum(np.searchsorted(word, wanted, sorter=order), len(word) - 1)]
+                        seen = word[place] == wanted
+                        here = at[done : done + n][seen]
+                        c[here] = times_here[place[seen]]
+                        local[here] = _ratios(times_here, states_here, usual)[place[seen]]
+                    done += n
+                active, places, owner = _by_time(begin[part] - first, size_here)
+                _, scale = _forward(np.ascontiguousarray(local[places].T), active, start[:, None], move)
+                base = np.add.reduceat(np.log10((c + 1) / whole), begin[part] - first)
+                gain = np.bincount(owner, np.log10(scale.astype(float)), len(size_here))
+                seen = np.add.reduceat((c > 0).astype(np.int64), begin[part] - first)
+                rows = batch.slice(part.start, part.stop - part.start)
+                arrays = [*rows.columns[:2], *map(pa.array, (size_here.astype(np.int64), seen, base, base + gain))]
+                yield pa.RecordBatch.from_arrays(arrays, ["doc_id", "held_out", "n_tokens", "n_known", "base_score", "score"])
+
+    # Words beyond the broadcast table: none of them is frequent in training, and unseen ones find no partner.
+    pairs = texts.select("row", F.explode(F.array_distinct("others")).alias("word"))
+    rare = pairs.join(trained, "word").groupBy("row").agg(F.collect_list(F.struct("word", "c", "states")).alias("rare"))
+    shape = f"doc_id {kind}, held_out boolean, n_tokens long, n_known long, base_score double, score double"
+    scored = texts.join(rare, "row", "left").select("doc_id", "held_out", "symbols", "others", "rare").mapInArrow(score, shape)
+    return scored.select("doc_id", "held_out", "n_tokens", "n_known", F.lit(size.n).cast("long").alias("train_tokens"), "base_score", "score")

@@ -1,9 +1,13 @@
 """Corpus operators against brute force, exact round trips and held-out labels. All texts are made up."""
 
+import itertools
+import math
 import os
 import random
+import zlib
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
 from tarmac.llm import contamination, hidden_markov, html_text, line_quality, near_duplicates, pieces, repeats, token_counts, top_k, toxicity
@@ -229,6 +233,60 @@ def test_model_beats_word_counts_on_held_out_texts(spark):
     assert {r.doc_id: r.n_tokens for r in found}[900] == 1
 
 
+def test_state_probabilities_equal_full_enumeration():
+    """Every path of states through short sequences of made-up probabilities."""
+    random_state = np.random.RandomState(5)
+    start, move = random_state.dirichlet([1] * 3), random_state.dirichlet([1] * 3, 3)
+    lengths = np.array([2, 4, 1, 4])
+    begin = np.cumsum(lengths) - lengths
+    local = random_state.rand(3, lengths.sum())
+    active, places, owner = hidden_markov._by_time(begin, lengths)
+    _, scale = hidden_markov._forward(local[:, places], active, start[:, None], move)
+    likelihood = np.exp(np.bincount(owner, np.log(scale)))
+    found, moves = hidden_markov._posterior(local[:, places], active, np.repeat(start[:, None], 4, 1), move)
+    in_order = np.empty_like(found)
+    in_order[:, places] = found
+    all_moves = np.zeros((3, 3))
+    for i, (first, n) in enumerate(zip(begin, lengths)):
+        total, states = 0.0, np.zeros((3, n))
+        here = np.zeros((3, 3))
+        for path in itertools.product(range(3), repeat=int(n)):
+            p = start[path[0]] * np.prod([move[a, b] for a, b in zip(path, path[1:])])
+            p *= np.prod([local[k, first + t] for t, k in enumerate(path)])
+            total += p
+            for t, k in enumerate(path):
+                states[k, t] += p
+            for a, b in zip(path, path[1:]):
+                here[a, b] += p
+        all_moves += here / total
+        assert np.isclose(likelihood[i], total)
+        assert np.allclose(in_order[:, first : first + n], states / total)
+    assert np.allclose(moves, all_moves)
+
+
+def test_joined_words_score_like_broadcast_ones(spark, monkeypatch):
+    """Odd rows too: a repeated row, null and empty texts, unseen words and a column named like an intermediate one."""
+    rows = [(i, " ".join(random.Random(i).choices([f"w{n}" for n in range(90)], range(1, 91), k=400)), i) for i in range(60)]
+    rows += [rows[3], (100, None, 0), (101, "", 0), (102, "never seen NEVER w5", 0), (None, "w1 w2", 0)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, symbols long")
+    monkeypatch.setattr(hidden_markov, "SYMBOLS", 5)
+    results = []
+    for table in (500, 20, 0):
+        monkeypatch.setattr(hidden_markov, "TABLE", table)
+        monkeypatch.setattr(hidden_markov, "SYMBOLS", min(5, table))
+        results.append(sorted(map(tuple, hidden_markov.score_texts(docs, fold("doc_id", 7) == 2).collect()), key=str))
+    assert len(results[0]) == len(rows)
+    for one, two in zip(results[0], results[1]):
+        assert one[:5] == two[:5] and np.allclose(one[5:], two[5:], rtol=1e-4)
+    # Without a table the rounds can't tell words apart, but counts and base scores stay.
+    for one, two in zip(results[0], results[2]):
+        assert one[:5] == two[:5] and np.isclose(one[5], two[5])
+    trained = Counter(w for i, text, _ in rows if zlib.crc32(str("" if i is None else i).encode()) % 7 != 2 for w in [*(text or "").lower().split(), "\n"])
+    whole = sum(trained.values()) + len(trained) + 1
+    expected = {i: sum(math.log10((trained[w] + 1) / whole) for w in [*(text or "").lower().split(), "\n"]) for i, text, _ in rows}
+    assert all(np.isclose(row[5], expected[row[0]]) for row in results[1])
+
+
 def test_classifiers_on_held_out_texts():
     rng = random.Random(5)
     insults = ["blockhead", "dimwit", "nitwit"]
