@@ -26,7 +26,8 @@ ORDINARY_WORDS = 40_000
 ORDINARY_BYTES, TOXIC_BYTES = 16_384, 8_192
 #: Score from which a document counts as toxic.
 CUT = 0.3
-CACHE_SIZE = 1_000_000
+#: Words a task keeps the savings of, about 30 MB.
+CACHE_SIZE = 250_000
 
 
 class ToxicityModel(NamedTuple):
