@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.operators.merge import delete_where
 from tarmac.operators.quality import singleton_keys
-from tarmac.plans import appending
+from tarmac.plans import appending, erasure
 from tarmac.plans import warehouse as wh
 from tarmac.plans.cascade import StillReferenced, delete_airport
 from tarmac.plans.normalise import merge_insert_only, type_airports
@@ -139,6 +140,23 @@ def withdraw_drop(spark: SparkSession, root: str, drop_name: str = "01-01-2024.c
     return (run or full).tables["fact_flights"]
 
 
+def erase_passengers(spark: SparkSession, root: str, asked: DataFrame | None = None, secret: str | None = None) -> DataFrame:
+    """The passenger dimension after the asked passengers were erased from every stored table.
+
+    ``asked`` holds their ``passenger_id``; without it, those whose id ends in 7 are erased.
+    Keep the ``secret`` to recognise erased passengers in later drops; by default there is a new one for each run.
+    """
+    full = built_warehouse(spark, root)
+    if asked is None:
+        asked = full.tables["dim_passengers"].where(F.col("passenger_id").endswith("7"))
+    built = full.root.rsplit("/", 1)[0]
+    tables, erased = erasure.erase_passengers(spark, built, asked, secret or secrets.token_hex(16), scratch_dir(spark, "erasure"))
+    marked = erased.select(F.col("token").alias("passenger_id"), F.lit(True).alias("erased"))
+    return tables["dim_passengers"].join(marked, "passenger_id", "left").select(
+        "id", "passenger_id", "passenger_name", F.coalesce("erased", F.lit(False)).alias("erased")
+    )
+
+
 def load_drops_strict(spark: SparkSession, root: str) -> DataFrame:
     """Load the drops all or nothing per table; per drop and table, whether it loaded and its rows after it."""
     return load_strictly(_records(spark, root), scratch_dir(spark, "strict")).loads
