@@ -39,6 +39,13 @@ def stage_of(spark):
     return spark.range(3).select(F.lit("01-02-2024.csv").alias("drop_name"), F.lit(dt.date(2024, 1, 2)).alias("drop_date"), *fields)
 
 
+def test_batches_are_numbered_where_their_rows_are(spark):
+    with no_small_tables(spark):
+        staged, _ = sequence_batches(stage_of(spark), ["drop_name"], ["drop_date"])
+        assert "SortMergeJoin" not in plan(staged)
+        assert staged.where("_seq = 0").count() == 3
+
+
 def test_cached_in_order_each_table_reads_the_one_before(spark):
     staged, _ = sequence_batches(stage_of(spark), ["drop_name"], ["drop_date"])
     load = load_normalised(split_all(staged))
@@ -52,3 +59,16 @@ def test_cached_in_order_each_table_reads_the_one_before(spark):
     finally:
         for df in frames:
             df.unpersist()
+
+
+def test_lost_segments_meet_their_flights_once(spark):
+    booked = spark.createDataFrame([("1", 7, 5), ("2", 7, 6), ("3", 9, 7)], "ticket_no string, flight_id long, amount int")
+    flights = booked.select("flight_id").distinct()
+    fact = booked.where("ticket_no = '9'")
+    stored = flights.where("flight_id = 0")
+    with no_small_tables(spark):
+        lost = lost_segments(booked, flights, stage_of(spark), {"fact_flights": fact, "flights": stored})
+        assert len(re.findall(r"SortMergeJoin \[flight_id#\d+L\], \[flight_id#\d+L\], LeftOuter", plan(lost))) == 1
+        assert {(row.ticket_no, row.reason) for row in lost.collect()} == {
+            ("1", "flight_rejected"), ("2", "segment_incomplete"), ("3", "segment_incomplete")
+        }
