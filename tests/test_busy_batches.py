@@ -61,6 +61,15 @@ def test_cached_in_order_each_table_reads_the_one_before(spark):
             df.unpersist()
 
 
+def test_flights_and_passengers_are_not_sent_to_the_driver(spark):
+    landed = spark.createDataFrame([(0, None, 7, "p"), (0, None, 8, "p")], "_seq long, _reason string, flight_id long, passenger_id string")
+    flights = spark.createDataFrame([(7, 0)], "flight_id long, _first_seq long")
+    passengers = spark.createDataFrame([("p", 0)], "passenger_id string, _first_seq long")
+    checked = check_segment_references(landed, flights, passengers)
+    assert "Broadcast" not in plan(checked)
+    assert {(row.flight_id, row._reason) for row in checked.collect()} == {(7, None), (8, "foreign_key")}
+
+
 def test_lost_segments_meet_their_flights_once(spark):
     booked = spark.createDataFrame([("1", 7, 5), ("2", 7, 6), ("3", 9, 7)], "ticket_no string, flight_id long, amount int")
     flights = booked.select("flight_id").distinct()
