@@ -49,7 +49,7 @@ def numbered_records(spark: SparkSession, path: str) -> DataFrame:
     lines = lines.withColumn("line", F.row_number().over(Window.partitionBy("split").orderBy("id")))
     for case in (0, 1):
         lines = lines.withColumn(f"started_{case}", F.sum(f"starts_{case}").over(until))
-    placed = lines.join(places, "split").select(
+    placed = lines.join(F.broadcast(places), "split").select(
         "value",
         "odd",
         F.when(F.col("inside") == 0, F.col("starts_0")).otherwise(F.col("starts_1")).alias("starts"),
