@@ -46,6 +46,14 @@ def test_batches_are_numbered_where_their_rows_are(spark):
         assert staged.where("_seq = 0").count() == 3
 
 
+def test_latest_upload_is_found_without_moving_records(spark):
+    rows = [("a", 1, "old"), ("a", 2, "new"), ("b", 1, "only")]
+    with no_small_tables(spark):
+        latest = latest_uploads(spark.createDataFrame(rows, "drop_name string, uploaded_at int, record string"))
+        assert "SortMergeJoin" not in plan(latest)
+        assert {row.record for row in latest.collect()} == {"new", "only"}
+
+
 def test_cached_in_order_each_table_reads_the_one_before(spark):
     staged, _ = sequence_batches(stage_of(spark), ["drop_name"], ["drop_date"])
     load = load_normalised(split_all(staged))
