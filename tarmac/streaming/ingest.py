@@ -124,7 +124,8 @@ def apply_pending(spark: SparkSession, stage_path: str, root: str) -> int | None
         return current
     version = (current or 0) + 1
     out = f"{root}/v{version}"
-    pending = staged.join(uploads, FILE, "left_semi")
+    # One row a file: a join by shuffle would bring each file's records into one task.
+    pending = staged.join(F.broadcast(uploads), FILE, "left_semi")
     malformed = pending.where("malformed").select("drop_name", "uploaded_at", "file_name", "record_index", "record")
     malformed = wh.write_table(malformed, out, "malformed")
     stage = pending.where(~F.col("malformed")).select(
