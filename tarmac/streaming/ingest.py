@@ -23,9 +23,8 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from tarmac.functions.typing import drop_date
 from tarmac.plans import warehouse as wh
-from tarmac.plans.stage import parse_records
 from tarmac.schemas import EXTRACT_COLUMNS, WAREHOUSE_SCHEMAS
-from tarmac.sources.records import payload_records
+from tarmac.sources.records import is_well_formed, parse_fields, payload_records
 
 UPLOAD_FORMAT = "yyyyMMdd'T'HHmmss'Z'"
 PATH_PATTERN = r"drop_name=([^/]+)/upload=([^/]+)/([^/]+)$"
@@ -62,12 +61,12 @@ def parsed_upload_stream(
         "payload",
     )
     records = payload_records(files)
-    good, bad = parse_records(records.withColumn("_text", F.col("record")))
-    good = good.withColumn("record", F.col("_text")).withColumn("malformed", F.lit(False))
-    bad = bad.withColumn("malformed", F.lit(True))
-    for c in EXTRACT_COLUMNS:
-        bad = bad.withColumn(c, F.lit(None).cast("string"))
-    return good.select(*STAGE_COLUMNS).unionByName(bad.select(*STAGE_COLUMNS))
+    if max_files_per_trigger:
+        # So few files would keep only as many tasks busy.
+        records = records.repartition(spark.sparkContext.defaultParallelism, "record_index")
+    checked = records.withColumn("malformed", ~is_well_formed(F.col("record")))
+    # A malformed record has no fields.
+    return parse_fields(checked.withColumn("_text", F.when(~F.col("malformed"), F.col("record"))), "_text").select(*STAGE_COLUMNS)
 
 
 def stream_uploads(

@@ -89,3 +89,17 @@ def test_lost_segments_meet_their_flights_once(spark):
         assert {(row.ticket_no, row.reason) for row in lost.collect()} == {
             ("1", "flight_rejected"), ("2", "segment_incomplete"), ("3", "segment_incomplete")
         }
+
+
+def test_upload_stream_reads_a_file_once_and_keeps_malformed_records(spark, tmp_path):
+    folder = tmp_path / "inbox" / "drop_name=01-02-2024.csv" / "upload=20240102T000000Z"
+    folder.mkdir(parents=True)
+    # Made up for the test: a whole record, and one that is cut short.
+    (folder / "part-0.csv").write_text(f"{RECORD}\n1,p\n")
+    for name, most in (("all", None), ("few", 1)):
+        stream = parsed_upload_stream(spark, str(tmp_path / "inbox"), most)
+        assert "Union" not in stream._jdf.queryExecution().analyzed().toString()
+        writer = stream.writeStream.format("parquet").option("checkpointLocation", str(tmp_path / f"{name}-log"))
+        writer.trigger(availableNow=True).start(str(tmp_path / name)).awaitTermination()
+        rows = spark.read.parquet(str(tmp_path / name)).orderBy("record_index").collect()
+        assert [(row.record, row.malformed, row.model) for row in rows] == [(RECORD, False, "Jet"), ("1,p", True, None)]
