@@ -16,6 +16,8 @@ from tarmac.plans.extract import seat_counts
 
 CANCELLED = "Cancelled"
 ARRIVED = "Arrived"
+#: Legs that a task collects into journeys, on average.
+LEGS_PER_TASK = 500_000
 
 
 def _month(col: str) -> F.Column:
@@ -140,7 +142,9 @@ def _legs(ticket_flights: DataFrame, flights: DataFrame) -> DataFrame:
 
 def ticket_itineraries(ticket_flights: DataFrame, flights: DataFrame) -> DataFrame:
     """Each ticket's legs in time order: count, first departure, origin, destination, path."""
-    legs = _legs(ticket_flights, flights)
+    # Collected legs stay in memory, so more tickets take more tasks instead of larger ones.
+    parts = max(ticket_flights.sparkSession.sparkContext.defaultParallelism, ticket_flights.count() // LEGS_PER_TASK + 1)
+    legs = _legs(ticket_flights, flights).repartition(parts, "ticket_no")
     leg = F.struct("scheduled_departure", "flight_id", "departure_airport", "arrival_airport")
     per = legs.groupBy("ticket_no").agg(F.array_sort(F.collect_list(leg)).alias("_legs"))
     first = F.element_at("_legs", 1)
