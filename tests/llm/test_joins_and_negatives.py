@@ -112,6 +112,18 @@ def test_groups_equal_brute_force(spark):
     assert Counter(map(tuple, found)) == Counter((i, len(s), least.get(g)) for (i, _), s, g in zip(rows, sets, label))
 
 
+def test_only_sets_in_pairs_move(spark, tmp_path):
+    spark.createDataFrame([(1, 2), (3, 4)], "a long, b long").write.parquet(str(tmp_path / "pairs"))
+    rows = [(1, [1, 2, 3, 4]), (2, [1, 2, 3, 4, 5]), (3, [6, 7]), (4, [6, 8]), (5, [1, 2, 3, 4])]
+    spark.createDataFrame(rows, "node long, shingles array<long>").write.parquet(str(tmp_path / "sets"))
+    pairs, sets = (spark.read.parquet(str(tmp_path / name)) for name in ("pairs", "sets"))
+    found = jaccard_join.confirmed(pairs, sets, 80)
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    # Both sides of the comparison take only the sets that are in a pair.
+    assert plan.count("Join LeftSemi") == 2
+    assert [tuple(row) for row in found.collect()] == [(1, 2)]
+
+
 def test_groups_of_nothing(spark):
     assert jaccard_join.similar_groups(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
