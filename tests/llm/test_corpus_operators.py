@@ -72,6 +72,13 @@ def test_repeats_equal_brute_force(docs, monkeypatch, bucket):
     assert Counter((r.n_bytes, bytes(r.kept)) for r in repeats.remove_repeats(docs, least).collect()) == expected
 
 
+def test_digests_come_with_the_text_that_is_left(spark):
+    passage = " ".join(f"word{i}" for i in range(60))
+    docs = spark.createDataFrame([(1, f"first {passage}"), (2, f"{passage} second"), (3, "alone"), (4, None)], "doc_id long, text string")
+    left = {row.doc_id: row.text for row in repeats.digests(repeats.remove_repeats(docs, 400)).collect()}
+    assert left == {1: "first ", 2: " second", 3: "alone", 4: ""}
+
+
 def test_maximal_repeats_list_all_occurrences():
     found = repeats.maximal_repeats([b"xabcdefghijy", b"zabcdefghijw", b"qabcdefghijy"], 9)
     groups = {
