@@ -248,8 +248,7 @@ def append_drops(drop_records: DataFrame, root: str) -> DataFrame:
     stored_by = new["ticket_flight"].select("ticket_no", "flight_id", "_first_seq")
     written["fact_flights"] = write("fact_flights", fact.join(stored_by, ["ticket_no", "flight_id"]), at)
 
-    load = nda.NormalisedLoad(None, None, None, None, None, versions, typed)
-    nda.rejected_rows(load).write.parquet(f"{root}/quarantine/{part}")
+    nda.rejected_rows(typed).write.parquet(f"{root}/quarantine/{part}")
     _commit(written, part, batches, first_load, root)
     for df in kept:
         df.unpersist()

@@ -9,7 +9,7 @@ from contextlib import contextmanager
 from pyspark.sql import functions as F
 
 from tarmac.plans.lineage import lost_segments
-from tarmac.plans.normalise import check_segment_references, load_normalised
+from tarmac.plans.normalise import check_segment_references, in_batches, load_normalised
 from tarmac.plans.stage import latest_uploads, split_all
 from tarmac.plans.warehouse import sequence_batches
 from tarmac.schemas import EXTRACT_COLUMNS
@@ -69,6 +69,19 @@ def test_cached_in_order_each_table_reads_the_one_before(spark):
             df.unpersist()
 
 
+def test_a_row_that_many_batches_hold_is_checked_once(spark):
+    batches = [0, 2, 59, 61]
+    numbered = spark.createDataFrame([(seq, f"drop {seq}") for seq in batches], "_seq long, drop_name string")
+    staged = numbered.crossJoin(stage_of(spark).limit(1).select(*EXTRACT_COLUMNS))
+    # The first batch lacks the passenger's name, so it stores no passenger.
+    staged = staged.withColumn("passenger_name", F.when(F.col("_seq") > 0, F.col("passenger_name")))
+    load = load_normalised(split_all(staged))
+    segments = load.typed["ticket_flights"]
+    assert segments.count() == 2
+    assert {(row._seq, row._reason) for row in in_batches(segments).collect()} == {(0, "foreign_key"), (2, None), (59, None), (61, None)}
+    assert [row._first_seq for row in load.ticket_flight.collect()] == [2]
+
+
 def test_flights_and_passengers_are_not_sent_to_the_driver(spark):
     landed = spark.createDataFrame([(0, None, 7, "p"), (0, None, 8, "p")], "_seq long, _reason string, flight_id long, passenger_id string")
     flights = spark.createDataFrame([(7, 0)], "flight_id long, _first_seq long")
