@@ -79,11 +79,15 @@ def stream_uploads(
 ) -> None:
     """Append every new inbox file's records to the Parquet stage, then stop.
 
+    Only malformed records keep their text.
+
     With ``archive_dir`` the file source moves each inbox file there once the
     batch that read it is committed (Spark does this one batch behind, so the
     files of the last batch stay until the next run).
     """
     stream = parsed_upload_stream(spark, inbox, max_files_per_trigger, archive_dir)
+    # The fields hold all that the text of other records says.
+    stream = stream.withColumn("record", F.when(F.col("malformed"), F.col("record")))
     writer = stream.writeStream.format("parquet").option("checkpointLocation", checkpoint).option("path", stage_path)
     query = writer.trigger(availableNow=True).start()
     query.awaitTermination()

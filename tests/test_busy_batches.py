@@ -13,7 +13,7 @@ from tarmac.plans.normalise import check_segment_references, in_batches, load_no
 from tarmac.plans.stage import latest_uploads, split_all
 from tarmac.plans.warehouse import sequence_batches
 from tarmac.schemas import EXTRACT_COLUMNS
-from tarmac.streaming.ingest import parsed_upload_stream
+from tarmac.streaming.ingest import parsed_upload_stream, stream_uploads
 
 RECORD = "1,p,ANN,7,Economy,5.00,AB1,2016-03-02 10:00:00+00,2016-03-02 10:00:00+00,AAA,A,A,2016-03-02 12:00:00+00,2016-03-02 12:00:00+00,BBB,B,B,Arrived,C1,Jet,9"
 
@@ -116,3 +116,13 @@ def test_upload_stream_reads_a_file_once_and_keeps_malformed_records(spark, tmp_
         writer.trigger(availableNow=True).start(str(tmp_path / name)).awaitTermination()
         rows = spark.read.parquet(str(tmp_path / name)).orderBy("record_index").collect()
         assert [(row.record, row.malformed, row.model) for row in rows] == [(RECORD, False, "Jet"), ("1,p", True, None)]
+
+
+def test_stored_uploads_keep_the_text_of_malformed_records_only(spark, tmp_path):
+    folder = tmp_path / "inbox" / "drop_name=01-02-2024.csv" / "upload=20240102T000000Z"
+    folder.mkdir(parents=True)
+    # Made up for the test: a whole record, and one that is cut short.
+    (folder / "part-0.csv").write_text(f"{RECORD}\n1,p\n")
+    stream_uploads(spark, str(tmp_path / "inbox"), str(tmp_path / "stage"), str(tmp_path / "log"))
+    rows = spark.read.parquet(str(tmp_path / "stage")).orderBy("record_index").collect()
+    assert [(row.record, row.malformed, row.model) for row in rows] == [(None, False, "Jet"), ("1,p", True, None)]
