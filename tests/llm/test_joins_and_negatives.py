@@ -161,3 +161,11 @@ def test_negatives_equal_brute_force(spark, monkeypatch):
 def test_negatives_of_nothing(spark):
     none = hard_negatives.whole_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>, label long"))
     assert hard_negatives.mine_hard_negatives(none, none).count() == 0
+
+
+def test_keys_take_no_disk_after_the_join(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "scratch_dir", lambda *_: str(tmp_path))
+    docs = spark.createDataFrame([(1, "a b c d e f"), (2, "a b c d e f"), (3, "u v w x y z")], "doc_id long, text string")
+    assert {(row.doc_id, row.component_id) for row in jaccard_join.similar_groups(docs).collect()} == {(1, 1), (2, 1), (3, 3)}
+    kept = [path.name for path in tmp_path.iterdir() if "keys" in spark.read.parquet(str(path)).columns]
+    assert kept and all(spark.read.parquet(str(tmp_path / name)).isEmpty() for name in kept)
