@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tarmac.plans.lineage import lost_segments
 from tarmac.plans.normalise import check_segment_references, in_batches, load_normalised
 from tarmac.plans.stage import latest_uploads, split_all
-from tarmac.plans.warehouse import sequence_batches
+from tarmac.plans.warehouse import sequence_batches, split_latest_drop
 from tarmac.schemas import EXTRACT_COLUMNS
 from tarmac.streaming.ingest import parsed_upload_stream, stream_uploads
 
@@ -54,6 +54,17 @@ def test_latest_upload_is_found_without_moving_records(spark):
         assert {row.record for row in latest.collect()} == {"new", "only"}
 
 
+def test_latest_drop_is_cut_out_before_its_records_are_parsed(spark):
+    names = ["12-31-2023.csv", "01-02-2024.csv", "01-01-2024.csv", "01-02-2024.csv"]
+    records = spark.createDataFrame([(name, i) for i, name in enumerate(names)], "drop_name string, record_id int")
+    earlier, latest = split_latest_drop(records)
+    assert "Join" not in plan(latest) + plan(earlier)
+    assert {row.record_id for row in earlier.collect()} == {0, 2}
+    assert {row.record_id for row in latest.collect()} == {1, 3}
+    earlier, latest = split_latest_drop(records.limit(0))
+    assert earlier.isEmpty() and latest.isEmpty()
+
+
 def test_cached_in_order_each_table_reads_the_one_before(spark):
     staged, _ = sequence_batches(stage_of(spark), ["drop_name"], ["drop_date"])
     load = load_normalised(split_all(staged))
